@@ -38,11 +38,13 @@ def resolve_aliases(fields: Column) -> Column:
 
     Returns an array aligned with ``fields``.
     """
+    def rename(source: str, target: str):
+        return lambda f: F.when(f == F.lit(source), F.lit(target)).otherwise(f)
+
     out = fields
     for source, target in COLUMN_ALIASES:
         present = F.array_contains(out, F.lit(source)) & ~F.array_contains(out, F.lit(target))
-        renamed = F.transform(out, lambda f, s=source, t=target: F.when(f == F.lit(s), F.lit(t)).otherwise(f))
-        out = F.when(present, renamed).otherwise(out)
+        out = F.when(present, F.transform(out, rename(source, target))).otherwise(out)
     return out
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -68,3 +68,14 @@ def ensure_checkpoint_dir(spark: SparkSession, folder: str) -> None:
         os.makedirs(folder, exist_ok=True)
         spark.conf.set(CHECKPOINT_CONF, folder)
         spark.sparkContext.setCheckpointDir(folder)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Used at stage boundaries of long jobs: later stages read the written
+    data instead of recomputing it, and the plan they analyse starts from a
+    leaf instead of the whole lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

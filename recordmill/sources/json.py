@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.jsonrec import parse_json_record
 from ..functions.names import normalize_field_name
 from ..operators.running import running_sums
+from ..session import materialize
 
 STRING = '"(?:[^"\\\\]|\\\\.)*"'
 TOKEN = STRING + '|[{}\\[\\],:]|[^\\s"{}\\[\\],:]+'
@@ -63,7 +64,7 @@ def json_layout(json_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     position) or, for an object document, one member.
     """
     cand = document_candidates(json_lines)
-    toks = _document_tokens(json_lines.join(cand, "file_id", "left_semi"))
+    toks = materialize(_document_tokens(json_lines.join(cand, "file_id", "left_semi")))
     stats = toks.groupBy("file_id").agg(
         F.sum(F.when(F.col("depth") == 0, 1).otherwise(0)).alias("n_top"),
         F.min_by("tok", F.struct("line_no", "pos")).alias("top_tok"),

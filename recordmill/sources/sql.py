@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.names import normalize_field_name
 from ..functions.text import cap_length
 from ..operators.running import running_sums
+from ..session import materialize
 
 # Comments, quoted strings (doubled or backslash-escaped quotes), back-quoted
 # names, punctuation, and bare words.
@@ -44,6 +45,7 @@ def sql_tokens(sql_lines: DataFrame) -> DataFrame:
     toks = running_sums(toks, ["file_id"], ["line_no", "pos"], {
         "stmt": F.when(F.col("tok") == ";", 1).otherwise(0),
         "ordinal": F.lit(1),
+        "depth_all": F.when(F.col("tok") == "(", 1).when(F.col("tok") == ")", -1).otherwise(0),
     }, inclusive=False)
     # Token position inside its statement.
     starts = toks.groupBy("file_id", "stmt").agg(F.min("ordinal").alias("stmt_start"))
@@ -54,9 +56,9 @@ def sql_tokens(sql_lines: DataFrame) -> DataFrame:
         F.max(F.when(F.col("idx") == 3, F.col("tok"))).alias("t3"))
     inserts = heads.where((F.col("t0") == "INSERT") & (F.col("t1") == "INTO") & (F.col("t3") == "(")).select(
         "file_id", "stmt")
-    toks = toks.join(inserts, ["file_id", "stmt"], "left_semi")
-    toks = running_sums(toks, ["file_id"], ["line_no", "pos"], {
-        "depth": F.when(F.col("tok") == "(", 1).when(F.col("tok") == ")", -1).otherwise(0)}, inclusive=False)
+    depth0 = toks.groupBy("file_id", "stmt").agg(F.min_by("depth_all", "ordinal").alias("depth_at_start"))
+    toks = (toks.join(inserts, ["file_id", "stmt"], "left_semi").join(depth0, ["file_id", "stmt"])
+            .withColumn("depth", F.col("depth_all") - F.col("depth_at_start")))
     toks = toks.withColumn("group_open", (F.col("tok") == "(") & (F.col("depth") == 0))
     toks = running_sums(toks, ["file_id"], ["line_no", "pos"], {
         "grp": F.when(F.col("group_open"), 1).otherwise(0),
@@ -73,7 +75,7 @@ def scan_sql(sql_lines: DataFrame) -> DataFrame:
     statements; a short tuple leaves '' in its last columns, extra values are
     dropped, unquoted NULL gives '', values are capped at 10,000 characters.
     """
-    toks = sql_tokens(sql_lines)
+    toks = materialize(sql_tokens(sql_lines))
     in_group = toks.where((F.col("depth") == 1) & ~F.col("tok").isin(",", "(", ")"))
     group_start = toks.where(F.col("group_open")).select(
         "file_id", "grp", "stmt", F.col("idx").alias("open_idx"), "tuple_no",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.names import normalize_field_name
 from ..functions.xmlrec import parse_xml_fragment
 from ..operators.running import running_sums
+from ..session import materialize
 
 TOKEN = "<!--.*?-->|<!\\[CDATA\\[.*?\\]\\]>|<[^>]*>|[^<]+"
 
@@ -43,7 +44,7 @@ def xml_fragments(xml_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Fragments: ``file_id, record_no, parsed``.  Files: ``file_id, well_formed``.
     """
-    toks = _tokens(xml_lines)
+    toks = materialize(_tokens(xml_lines))
     inside = toks.where((F.col("depth") >= 2) | ((F.col("depth") == 1) & F.col("element")))
     frags = inside.groupBy("file_id", "record").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "pos", "tok"))),
@@ -84,6 +85,11 @@ def scan_xml(xml_lines: DataFrame) -> DataFrame:
     A root whose children are all leaves with distinct tags is one record.
     """
     frags, files = xml_fragments(xml_lines)
+    return records_from_fragments(frags, files)
+
+
+def records_from_fragments(frags: DataFrame, files: DataFrame) -> DataFrame:
+    """Long-form records from parsed fragments of well-formed files."""
     frags = frags.join(files.where("well_formed").select("file_id"), "file_id", "left_semi")
     shape = frags.groupBy("file_id").agg(
         F.bool_and("parsed.is_leaf").alias("all_leaves"),
