@@ -36,16 +36,17 @@ def normalize_field_name(c: Column | str) -> Column:
 def resolve_aliases(fields: Column) -> Column:
     """Map an array of a file's normalised field names to their resolved names.
 
-    Returns an array aligned with ``fields``.
+    Returns an array aligned with ``fields``.  The rules are folded in order
+    with ``aggregate``, so the expression stays linear in the number of rules.
     """
-    def rename(source: str, target: str):
-        return lambda f: F.when(f == F.lit(source), F.lit(target)).otherwise(f)
-
-    out = fields
-    for source, target in COLUMN_ALIASES:
-        present = F.array_contains(out, F.lit(source)) & ~F.array_contains(out, F.lit(target))
-        out = F.when(present, F.transform(out, rename(source, target))).otherwise(out)
-    return out
+    rules = F.array(*[F.struct(F.lit(s).alias("src"), F.lit(t).alias("tgt")) for s, t in COLUMN_ALIASES])
+
+    def step(acc, rule):
+        present = F.array_contains(acc, rule["src"]) & ~F.array_contains(acc, rule["tgt"])
+        renamed = F.transform(acc, lambda f: F.when(f == rule["src"], rule["tgt"]).otherwise(f))
+        return F.when(present, renamed).otherwise(acc)
+
+    return F.aggregate(rules, fields, step)
 
 
 def dedupe_names(names: Column) -> Column:

@@ -238,3 +238,124 @@ def apply_account_updates(users: DataFrame, credits: DataFrame, promotions: Data
         .unionByName(last.join(users.select(F.col("id").alias("user_id")), "user_id", "left_anti").select(
             F.lit("set_balance").alias("change"), F.col("user_id").cast("string").alias("target"))))
     return new_users, new_credits, unmatched
+
+
+# Reference SQL (DuckDB dialect) for the account jobs; tests compare with it.
+PRICE_REQUESTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM requests),
+p AS (
+  SELECT request_id, endpoint,
+         CASE WHEN endpoint = '/query'
+              THEN COALESCE(page_limit, 100) >= 1 AND COALESCE(page_offset, 0) >= 0 ELSE TRUE END AS valid,
+         CASE WHEN endpoint = '/query' THEN LEAST(COALESCE(page_limit, 100), 1000) ELSE 1 END AS lim,
+         CASE WHEN endpoint = '/query' THEN COALESCE(page_offset, 0) ELSE 0 END AS off
+  FROM r)
+SELECT request_id, endpoint, valid,
+       CASE WHEN valid THEN CAST(lim AS INTEGER) END AS limit_used,
+       CASE WHEN valid THEN CAST(off AS INTEGER) END AS offset_used,
+       CASE WHEN NOT valid THEN NULL WHEN endpoint = '/query'
+            THEN CAST(GREATEST(1, (lim + 99) // 100) AS BIGINT) ELSE 1 END AS credits
+FROM p
+"""
+
+RESOLVE_API_KEYS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) request_id, api_key FROM requests),
+owners AS (
+  SELECT api_key AS key_hash, arg_min(user_id, id) AS user_id, MIN(id) AS key_id
+  FROM api_keys WHERE user_id IN (SELECT id FROM users) GROUP BY api_key),
+h AS (SELECT request_id, CASE WHEN api_key IS NULL OR api_key = '' THEN NULL ELSE sha256(api_key) END AS key_hash
+      FROM r)
+SELECT h.request_id,
+       CASE WHEN h.key_hash IS NULL THEN 'missing' WHEN o.user_id IS NOT NULL THEN 'ok' ELSE 'invalid' END
+         AS key_status,
+       o.user_id, o.key_id
+FROM h LEFT JOIN owners o ON o.key_hash = h.key_hash
+"""
+
+BALANCE_LOOKUP_SQL = """
+SELECT u.id AS user_id, COALESCE(c.credits_balance, 0) AS balance
+FROM users u LEFT JOIN credits c ON c.user_id = u.id
+"""
+
+BALANCE_REPORT_SQL = """
+SELECT u.id, u.email, c.credits_balance FROM users u LEFT JOIN credits c ON c.user_id = u.id
+"""
+
+RECENT_USAGE_REPORT_SQL = """
+SELECT l.id, u.email, l.endpoint, l.credits_used, l.created_at
+FROM usage_logs l JOIN users u ON u.id = l.user_id
+ORDER BY l.created_at DESC, l.id DESC LIMIT 50
+"""
+
+REGISTER_SIGNUPS_SQL = """
+WITH s AS (
+  SELECT s.*, (s.name IS NOT NULL AND s.email IS NOT NULL) AS ok,
+         s.email IN (SELECT email FROM users WHERE email IS NOT NULL) AS taken
+  FROM signups s),
+firsts AS (
+  SELECT arg_min(request_id, (ts, request_id)) AS request_id FROM s WHERE ok AND NOT taken GROUP BY email),
+st AS (
+  SELECT s.*, CASE WHEN NOT ok THEN 'invalid' WHEN request_id IN (SELECT request_id FROM firsts)
+                   THEN 'accepted' ELSE 'duplicate' END AS status FROM s),
+ids AS (
+  SELECT request_id, (SELECT COALESCE(MAX(id), 0) FROM users)
+           + ROW_NUMBER() OVER (ORDER BY ts, request_id) AS user_id
+  FROM st WHERE status = 'accepted')
+SELECT st.request_id, st.status, ids.user_id, st.email,
+       CASE WHEN st.status = 'accepted' THEN st.key_hash END AS api_key,
+       CASE WHEN st.status = 'accepted' THEN 100 END AS credits_balance
+FROM st LEFT JOIN ids USING (request_id)
+"""
+
+APPLY_TOPUPS_SQL = """
+WITH owner AS (SELECT email, MIN(id) AS user_id FROM users GROUP BY email),
+applied AS (
+  SELECT o.user_id, SUM(t.amount) AS added, MAX(t.ts) AS last_ts
+  FROM topups t JOIN owner o ON o.email = t.user_email GROUP BY o.user_id)
+SELECT COALESCE(c.user_id, a.user_id) AS user_id,
+       CASE WHEN a.added IS NULL THEN c.credits_balance ELSE COALESCE(c.credits_balance, 0) + a.added END
+         AS credits_balance,
+       COALESCE(a.last_ts, c.updated_at) AS updated_at
+FROM credits c FULL OUTER JOIN applied a ON a.user_id = c.user_id
+"""
+
+CONSTRAINT_AUDIT_SQL = """
+WITH ids AS (SELECT DISTINCT id FROM users)
+SELECT 'users' AS table_name, 'id' AS column_name, 'duplicate' AS rule, CAST(id AS VARCHAR) AS value,
+       COUNT(*) AS rows FROM users WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1
+UNION ALL SELECT 'api_keys', 'id', 'duplicate', CAST(id AS VARCHAR), COUNT(*) FROM api_keys
+  WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1
+UNION ALL SELECT 'usage_logs', 'id', 'duplicate', CAST(id AS VARCHAR), COUNT(*) FROM usage_logs
+  WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1
+UNION ALL SELECT 'credits', 'user_id', 'duplicate', CAST(user_id AS VARCHAR), COUNT(*) FROM credits
+  WHERE user_id IS NOT NULL GROUP BY user_id HAVING COUNT(*) > 1
+UNION ALL SELECT 'users', 'email', 'duplicate', email, COUNT(*) FROM users
+  WHERE email IS NOT NULL GROUP BY email HAVING COUNT(*) > 1
+UNION ALL SELECT 'api_keys', 'api_key', 'duplicate', api_key, COUNT(*) FROM api_keys
+  WHERE api_key IS NOT NULL GROUP BY api_key HAVING COUNT(*) > 1
+UNION ALL SELECT 'users', 'name', 'null', CAST(id AS VARCHAR), 1 FROM users WHERE name IS NULL
+UNION ALL SELECT 'users', 'email', 'null', CAST(id AS VARCHAR), 1 FROM users WHERE email IS NULL
+UNION ALL SELECT 'users', 'is_admin', 'null', CAST(id AS VARCHAR), 1 FROM users WHERE is_admin IS NULL
+UNION ALL SELECT 'api_keys', 'api_key', 'null', CAST(id AS VARCHAR), 1 FROM api_keys WHERE api_key IS NULL
+UNION ALL SELECT 'users', 'name', 'length', CAST(id AS VARCHAR), 1 FROM users WHERE length(name) > 255
+UNION ALL SELECT 'users', 'email', 'length', CAST(id AS VARCHAR), 1 FROM users WHERE length(email) > 255
+UNION ALL SELECT 'api_keys', 'api_key', 'length', CAST(id AS VARCHAR), 1 FROM api_keys WHERE length(api_key) <> 64
+UNION ALL SELECT 'api_keys', 'user_id', 'orphan', CAST(user_id AS VARCHAR), COUNT(*) FROM api_keys
+  WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM ids WHERE id IS NOT NULL) GROUP BY user_id
+UNION ALL SELECT 'credits', 'user_id', 'orphan', CAST(user_id AS VARCHAR), COUNT(*) FROM credits
+  WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM ids WHERE id IS NOT NULL) GROUP BY user_id
+UNION ALL SELECT 'usage_logs', 'user_id', 'orphan', CAST(user_id AS VARCHAR), COUNT(*) FROM usage_logs
+  WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM ids WHERE id IS NOT NULL) GROUP BY user_id
+"""
+
+CASCADE_DELETE_USERS_SQL = """
+WITH d AS (SELECT id FROM users WHERE created_at < TIMESTAMPTZ '2024-02-01 00:00:00+00')
+SELECT 'users' AS table_name, COUNT(*) AS rows_before, COUNT(*) FILTER (WHERE id IN (SELECT id FROM d))
+       AS rows_removed, COUNT(*) FILTER (WHERE id IS NULL OR id NOT IN (SELECT id FROM d)) AS rows_after FROM users
+UNION ALL SELECT 'api_keys', COUNT(*), COUNT(*) FILTER (WHERE user_id IN (SELECT id FROM d)),
+       COUNT(*) FILTER (WHERE user_id IS NULL OR user_id NOT IN (SELECT id FROM d)) FROM api_keys
+UNION ALL SELECT 'credits', COUNT(*), COUNT(*) FILTER (WHERE user_id IN (SELECT id FROM d)),
+       COUNT(*) FILTER (WHERE user_id IS NULL OR user_id NOT IN (SELECT id FROM d)) FROM credits
+UNION ALL SELECT 'usage_logs', COUNT(*), COUNT(*) FILTER (WHERE user_id IN (SELECT id FROM d)),
+       COUNT(*) FILTER (WHERE user_id IS NULL OR user_id NOT IN (SELECT id FROM d)) FROM usage_logs
+"""
