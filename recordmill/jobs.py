@@ -379,3 +379,10 @@ def late_request_report(spark, folder):
 
 def usage_latency_percentiles(spark, folder):
     return rpt.latency_percentiles(Tables(spark, folder).usage_logs)
+
+
+# ---- streams --------------------------------------------------------------------
+
+def stream_usage_windows(spark, folder):
+    from .streaming.usage_windows import run_usage_windows
+    return run_usage_windows(spark, folder)

@@ -139,3 +139,11 @@ def test_latency_percentiles_within_rank_error(spark, folder):
             lo = sum(1 for v in vals if v < r[col])
             hi = sum(1 for v in vals if v <= r[col])
             assert lo - 0.01 * len(vals) - 1 <= q * len(vals) <= hi + 0.01 * len(vals) + 1
+
+
+def test_stream_windows_equal_batch(spark, folder):
+    from recordmill.streaming.usage_windows import run_usage_windows, window_counts
+    got = {tuple(r) for r in run_usage_windows(spark, folder).collect()}
+    want = {tuple(r) for r in window_counts(spark.read.parquet(f"{folder}/requests.parquet"))
+            .where("requests > 0").collect()}
+    assert got == want
