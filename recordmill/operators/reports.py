@@ -22,7 +22,7 @@ def top_spenders_by_day(usage_logs: DataFrame, users: DataFrame, n: int = 10) ->
     per = (usage_logs.where(F.col("created_at").isNotNull())
            .groupBy(F.to_date("created_at").alias("day"), "user_id")
            .agg(F.coalesce(F.sum("credits_used"), F.lit(0)).cast("bigint").alias("credits")))
-    w = Window.partitionBy("day").orderBy(F.col("credits").desc(), F.col("user_id").asc())
+    w = Window.partitionBy("day").orderBy(F.col("credits").desc(), F.col("user_id").asc_nulls_last())
     top = per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     emails = users.select(F.col("id").alias("user_id"), "email")
     return top.join(emails, "user_id", "left").select(
@@ -106,7 +106,7 @@ WITH per AS (
   SELECT CAST(created_at AS DATE) AS day, user_id, COALESCE(SUM(credits_used), 0) AS credits
   FROM usage_logs WHERE created_at IS NOT NULL GROUP BY 1, 2),
 ranked AS (
-  SELECT *, ROW_NUMBER() OVER (PARTITION BY day ORDER BY credits DESC, user_id ASC) AS rank FROM per)
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY day ORDER BY credits DESC, user_id ASC NULLS LAST) AS rank FROM per)
 SELECT r.day, CAST(r.rank AS INTEGER) AS rank, r.user_id, u.email, r.credits
 FROM ranked r LEFT JOIN users u ON u.id = r.user_id WHERE r.rank <= 10
 """
