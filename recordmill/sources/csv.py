@@ -31,8 +31,9 @@ def _field_regex(delim: str) -> str:
     d = "\\t" if delim == "\t" else delim
     # A field starts at the line start or right after a delimiter; a quoted
     # field must end at a delimiter or the line end, anything else is read
-    # up to the next delimiter.
-    return f'(?:^|(?<={d}))("(?:[^"]|"")*"(?={d}|$)|[^{d}]*)(?:{d}|$)'
+    # up to the next delimiter.  Loops are unrolled and possessive so long
+    # values do not recurse once per character.
+    return f'(?:^|(?<={d}))("[^"]*+(?:""[^"]*+)*+"(?={d}|$)|[^{d}]*)(?:{d}|$)'
 
 
 def split_fields(text: Column, delim: Column) -> Column:

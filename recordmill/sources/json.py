@@ -17,7 +17,7 @@ from ..functions.names import normalize_field_name
 from ..operators.running import running_sums
 from ..session import materialize
 
-STRING = '"(?:[^"\\\\]|\\\\.)*"'
+STRING = '"[^"\\\\]*+(?:\\\\.[^"\\\\]*+)*+"'
 TOKEN = STRING + '|[{}\\[\\],:]|[^\\s"{}\\[\\],:]+'
 
 

@@ -18,7 +18,8 @@ from ..session import materialize
 
 # Comments, quoted strings (doubled or backslash-escaped quotes), back-quoted
 # names, punctuation, and bare words.
-TOKEN = ("--[^\\n]*|/\\*.*?\\*/|'(?:[^'\\\\]|\\\\.|'')*'|\"(?:[^\"\\\\]|\\\\.|\"\")*\"|`[^`]*`"
+TOKEN = ("--[^\\n]*|/\\*.*?\\*/|'[^'\\\\]*+(?:(?:\\\\.|'')[^'\\\\]*+)*+'"
+         "|\"[^\"\\\\]*+(?:(?:\\\\.|\"\")[^\"\\\\]*+)*+\"|`[^`]*`"
          "|[(),;]|[^\\s(),;'\"`]+")
 
 
