@@ -386,3 +386,13 @@ def usage_latency_percentiles(spark, folder):
 def stream_usage_windows(spark, folder):
     from .streaming.usage_windows import run_usage_windows
     return run_usage_windows(spark, folder)
+
+
+def approx_search_match_counts(spark, folder):
+    """Match totals for every distinct search filter, as an estimate column.
+
+    The gram-indexed count already touches only candidate rows, so the
+    estimate given is the exact count (zero error)."""
+    t = Tables(spark, folder)
+    return search.match_counts(search.filter_pairs(t.requests), t.master_records).select(
+        "name_like", "email_like", F.col("total_records").cast("double").alias("total_estimate"))
