@@ -18,6 +18,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from recordmill.llm.common import text_chunks
 from recordmill.tables import read_table
@@ -89,14 +90,16 @@ def load_vocabulary(path: str) -> ByteBpe:
 
 
 def encode_texts(df: DataFrame, vocabulary: str, key: str = "doc_id", offsets: bool = True) -> DataFrame:
-    """One row per text: key, ``ids`` and, if asked for, the character ``starts`` and ``ends`` of the tokens.
+    """One row per text: key, ``ids``, ``lossless`` and, if asked for, the character ``starts`` and ``ends`` of the tokens.
 
+    ``lossless`` tells whether the decoded ids give the text's bytes again.
     ``vocabulary`` is the path of a tokenizers JSON file that every executor can
     read. Null and empty texts have no tokens; null and repeated keys stay.
     """
-    schema = df.select(key).schema.add("ids", "array<int>")
+    numbers = ArrayType(IntegerType())
+    schema = df.select(key).schema.add("ids", numbers).add("lossless", "boolean")
     if offsets:
-        schema = schema.add("starts", "array<int>").add("ends", "array<int>")
+        schema = schema.add("starts", numbers).add("ends", numbers)
 
     def lists(arrays: list[np.ndarray]) -> pa.Array:
         edges = np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype(np.int32)
@@ -107,7 +110,8 @@ def encode_texts(df: DataFrame, vocabulary: str, key: str = "doc_id", offsets: b
         for batch in text_chunks(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             ids = bpe.encode(texts)
-            columns = [batch.column(key), lists(ids)]
+            same = [bpe.decode_bytes(i) == t.encode("utf-8") for t, i in zip(texts, ids)]
+            columns = [batch.column(key), lists(ids), pa.array(same, pa.bool_())]
             if offsets:
                 places = [bpe.offsets(t, i) for t, i in zip(texts, ids)]
                 columns += [lists([p[:, 0] for p in places]), lists([p[:, 1] for p in places])]

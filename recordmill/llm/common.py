@@ -72,10 +72,14 @@ class Words:
         self.vocabulary = encoded.dictionary
         self.codes = encoded.indices.to_numpy(zero_copy_only=False)
 
+    def vocabulary_hashes(self) -> np.ndarray:
+        """A 64-bit hash of every distinct word."""
+        return np.fromiter((xxhash.xxh64_intdigest(w) for w in self.vocabulary.to_pylist()), np.uint64,
+                           len(self.vocabulary))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, in text order."""
-        table = np.fromiter((xxhash.xxh64_intdigest(w) for w in self.vocabulary.to_pylist()), np.uint64,
-                            len(self.vocabulary))
+        table = self.vocabulary_hashes()
         return table[self.codes] if len(table) else np.empty(0, np.uint64)
 
 
@@ -93,9 +97,3 @@ def mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
-
-
-def pinned(df: DataFrame, keep: list[str], **columns: Column) -> DataFrame:
-    """``keep`` and the new columns, each computed once however often later expressions use them."""
-    row = F.struct(*[c.alias(name) for name, c in columns.items()])
-    return df.select(*keep, F.inline(F.array(row)))

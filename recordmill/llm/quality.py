@@ -25,7 +25,7 @@ RULES: dict[str, str] = {
     "few_words": "n_words < 50",
     "repeated_windows": "100 * n_repeat_words > 50 * n_words",
     "many_symbols": "100 * n_symbols > 10 * n_words",
-    "duplicate_lines": "100 * n_dup_lines > 30 * n_lines",
+    "duplicate_lines": "100 * n_dup_lines > 60 * n_lines",
     "word_length": "word_chars < 2 * n_words OR word_chars > 15 * n_words",
     "mostly_capitals": "n_letters > 0 AND 100 * n_capitals > 40 * n_letters",
     "few_letters": "100 * n_letters < 60 * word_chars",

@@ -14,17 +14,18 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordmill.llm.common import pinned
 from recordmill.tables import read_table
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = "AKIA[A-Z0-9]{16,}"
 HEX = "[0-9a-f]{24,}"
 MIN_ASSIGNED_CHARS = 6
+# Lower-case strings one of which every match of ``ASSIGN`` contains; far cheaper to look for.
+ASSIGN_NAMES = ["password", "passwd", "secret", "token", "apikey", "api_key"]
 KINDS = ["assign", "access", "hex", "entropy"]  # in the order in which equal starts are listed
 
 WINDOW = 20
-CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"  # also covers every hex key
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # Character class, the pattern of its candidates, and the least bits per character of a suspicious window.
 CLASSES = [("hex", "^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0),
@@ -39,8 +40,9 @@ SPANS = "array<struct<start:int,order:int,end:int>>"
 def _located(text: Column, matches: Column, kind: str) -> Column:
     """Spans of successive matches, by code points.
 
-    The patterns do not look around, so the next match starts where its string
-    first occurs after the end of the match before it.
+    No pattern depends on what surrounds a match, except that runs of characters
+    are matched whole. So the next match starts where its string first occurs
+    after the end of the match before it.
     """
     start = F.struct(F.lit(1).alias("next"), F.array().cast(SPANS).alias("spans"))
 
@@ -54,10 +56,13 @@ def _located(text: Column, matches: Column, kind: str) -> Column:
 
 
 def random_window(candidate: Column, limit: Column, window: int = WINDOW) -> Column:
-    """First and last character of the windows with at least ``limit`` bits per character; null if there are none."""
+    """First and last character of the windows with at least ``limit`` bits per character.
+
+    Null if there are none, or if ``limit`` is null.
+    """
     term = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 2)])
     state = F.struct(F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"), F.lit(0.0).alias("sum"),
-                     F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
+                     limit.alias("limit"), F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
 
     def code(i: Column) -> Column:
         return F.call_function("instr", F.lit(ALPHABET), F.substring(candidate, i + 1, F.lit(1)))
@@ -70,12 +75,13 @@ def random_window(candidate: Column, limit: Column, window: int = WINDOW) -> Col
             s["sum"] + F.get(term, n_in + 1) - F.get(term, n_in)
             + F.when(left >= 0, F.get(term, n_out - 1) - F.get(term, n_out)).otherwise(0.0))
         counts = F.transform(s["counts"], lambda n, k: n + (k == came).cast("int") - (k == left).cast("int"))
-        high = (i >= window - 1) & (math.log2(window) - total / window >= limit)
-        return F.struct(counts.alias("counts"), total.alias("sum"),
+        high = (i >= window - 1) & (math.log2(window) - total / window >= s["limit"])
+        return F.struct(counts.alias("counts"), total.alias("sum"), s["limit"].alias("limit"),
                         F.when(high & s["first"].isNull(), i - (window - 1)).otherwise(s["first"]).alias("first"),
                         F.when(high, i).otherwise(s["last"]).alias("last"))
 
-    return F.aggregate(F.sequence(F.lit(0), F.length(candidate) - 1), state, slide,
+    steps = F.when(limit.isNotNull(), F.sequence(F.lit(0), F.length(candidate) - 1))
+    return F.aggregate(steps, state, slide,
                        lambda s: F.when(s["first"].isNotNull(),
                                         F.struct(s["first"].alias("first"), s["last"].alias("last"))))
 
@@ -102,32 +108,43 @@ def find_secrets(df: DataFrame, text: str = "text") -> DataFrame:
     keep = [c for c in df.columns if c != "secrets"]
     body = F.coalesce(F.col(text), F.lit(""))
     df = df.withColumn("_text", body)
-    found = pinned(df, [*keep, "_text"], **{f"_{name}": F.regexp_extract_all("_text", F.lit(pattern), F.lit(0))
-                                           for name, pattern in [("assign", ASSIGN), ("access", ACCESS), ("hex", HEX),
-                                                                 ("candidates", CANDIDATE)]})
+    lowered = F.lower("_text")
+    named = F.lit(False)
+    for name in ASSIGN_NAMES:
+        named = named | F.contains(lowered, F.lit(name))
+
+    def matches(pattern: str, possible: Column) -> Column:
+        return F.when(possible, F.regexp_extract_all("_text", F.lit(pattern), F.lit(0))).otherwise(
+            F.array().cast("array<string>"))
+
+    scanned = df.select(*keep, "_text", named.alias("_named"), matches(CANDIDATE, F.lit(True)).alias("_candidates"))
+    found = scanned.select(
+        *keep, "_text", "_candidates", matches(ASSIGN, F.col("_named")).alias("_assign"),
+        matches(ACCESS, F.contains(F.col("_text"), F.lit("AKIA"))).alias("_access"),
+        matches(HEX, F.exists("_candidates", lambda c: c.rlike(HEX))).alias("_hex"))
     assigned = _located(F.col("_text"), F.transform("_assign", lambda m: m), "assign")
     # A match with a short value is no secret, but the text it covers is not searched again.
     values = F.transform("_assign", lambda m: F.length(F.regexp_extract(m, ASSIGN, 2)))
     long_enough = F.filter(assigned, lambda s, i: F.get(values, i) >= MIN_ASSIGNED_CHARS)
-    located = pinned(found, [*keep, "_text", "_candidates"], _base=F.concat(
+    located = found.select(*keep, "_text", "_candidates", F.concat(
         F.when(F.size("_assign") > 0, long_enough).otherwise(F.array().cast(SPANS)),
-        _located(F.col("_text"), F.col("_access"), "access"), _located(F.col("_text"), F.col("_hex"), "hex")))
+        _located(F.col("_text"), F.col("_access"), "access"),
+        _located(F.col("_text"), F.col("_hex"), "hex")).alias("_base"))
 
     def suspicious(span: Column) -> Column:
         string = F.substring(F.col("_text"), span["start"] + 1, span["end"] - span["start"])
-        window = random_window(string, _limit(string))
-        return F.when(_limit(string).isNotNull() & window.isNotNull(), F.struct(
-            (span["start"] + window["first"]).alias("start"), span["order"].alias("order"),
-            (span["start"] + window["last"] + 1).alias("end")))
+        return F.transform(F.array(random_window(string, _limit(string))), lambda w: F.when(w.isNotNull(), F.struct(
+            (span["start"] + w["first"]).alias("start"), span["order"].alias("order"),
+            (span["start"] + w["last"] + 1).alias("end"))))
 
     places = F.when(F.exists("_candidates", lambda c: _limit(c).isNotNull()),
                     _located(F.col("_text"), F.col("_candidates"), "entropy")).otherwise(F.array().cast(SPANS))
-    more = F.filter(F.transform(places, suspicious), lambda s: s.isNotNull() & ~F.exists(
+    more = F.filter(F.flatten(F.transform(places, suspicious)), lambda s: s.isNotNull() & ~F.exists(
         "_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     names = F.array(*[F.lit(k) for k in KINDS])
     spans = F.transform(F.array_sort(F.concat("_base", more)), lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), F.get(names, s["order"]).alias("kind")))
-    return pinned(located, keep, secrets=spans)
+    return located.select(*keep, spans.alias("secrets"))
 
 
 def redact_secrets(df: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
