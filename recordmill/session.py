@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,14 +45,17 @@ def build_session(master: str | None = None, app_name: str = "recordmill",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job state.
 
-    Jobs that cut lineage or keep restart state write below this folder.  It
-    must be set by the deployment (``spark.checkpoint.dir``); there is no
-    machine-local fallback, because a local folder does not survive the loss
-    of an executor.
+    Jobs that cut lineage or keep restart state write below this folder.  On a
+    cluster the deployment must set it (``spark.checkpoint.dir``), because a
+    machine-local folder does not survive the loss of an executor.  A session
+    that runs in one process gets a new temporary folder if none is set.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^,]*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="recordmill-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     if not root:
         raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a shared folder")
     spark.sparkContext.setCheckpointDir(root)

@@ -22,9 +22,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessors for the tables of one folder."""
+    """Lazy accessors for the tables of one folder.
+
+    The tables hold UTC instants, so the session's dates and hours are set to UTC.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.folder = folder
 
