@@ -73,29 +73,33 @@ def scalar_text(v) -> str:
     return str(v)
 
 
-def flatten(pairs, prefix: str = "") -> dict:
-    """Nested keys joined with '_'; a list of objects keeps its first object;
-    other lists become compact JSON ('' when empty); empty objects vanish;
-    on a clash the later value wins."""
-    out: dict = {}
-    for k, v in pairs:
-        key = f"{prefix}_{k}" if prefix else k
-        if isinstance(v, _Obj):
-            for fk, fv in flatten(v, key).items():
-                out.pop(fk, None)
-                out[fk] = fv
-        elif isinstance(v, list):
-            if v and isinstance(v[0], _Obj):
-                for fk, fv in flatten(v[0], key).items():
-                    out.pop(fk, None)
-                    out[fk] = fv
-            else:
-                out.pop(key, None)
-                out[key] = compact(v) if v else ""
+def leaf_fields(record):
+    """(name, text) of every leaf of a record, in document order.
+
+    A leaf's name is its keys joined with '_'. A list of objects stands for its
+    first object; any other list is a leaf, as compact JSON or '' if empty.
+    """
+    waiting = [((), record)]
+    while waiting:
+        path, node = waiting.pop()
+        if type(node) is list and node and isinstance(node[0], _Obj):
+            node = node[0]
+        if isinstance(node, _Obj):
+            waiting += [((*path, key), child) for key, child in reversed(node)]
+        elif isinstance(node, list):
+            yield "_".join(path), compact(node) if node else ""
         else:
-            out.pop(key, None)
-            out[key] = scalar_text(v)
-    return out
+            yield "_".join(path), scalar_text(node)
+
+
+def flatten(record) -> dict:
+    """A record's leaves by name; of leaves with one name the last in the document counts."""
+    return dict(leaf_fields(record))
+
+
+def storable(text: str) -> str:
+    """The text with halves of cut character pairs, which UTF-8 cannot hold, replaced by U+FFFD."""
+    return text if text.isascii() else text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 def stringify(pairs) -> dict:
@@ -120,8 +124,8 @@ def parse_record(text: str | None):
     except (ValueError, RecursionError):
         return ("invalid", None, None)
     if isinstance(v, _Obj):
-        flat = [{"field": k, "value": x} for k, x in flatten(v).items()]
-        top = [{"field": k, "value": x} for k, x in stringify(v).items()]
+        flat = [{"field": storable(k), "value": storable(x)} for k, x in flatten(v).items()]
+        top = [{"field": storable(k), "value": storable(x)} for k, x in stringify(v).items()]
         return ("object", flat, top)
     if isinstance(v, list):
         return ("array", None, None)

@@ -50,10 +50,10 @@ def resolve_aliases(fields: Column) -> Column:
 
 
 def dedupe_names(names: Column) -> Column:
-    """Suffix repeated names with '_2', '_3', ... in order of appearance."""
-    return F.transform(
-        names,
-        lambda n, i: F.when(
-            F.size(F.filter(F.slice(names, 1, i), lambda m: m == n)) == 0, n
-        ).otherwise(F.concat(n, F.lit("_"), (F.size(F.filter(F.slice(names, 1, i), lambda m: m == n)) + 1).cast("string"))),
-    )
+    """Suffix repeated names with '_2', '_3', ... in order of appearance, passing over suffixed names in use."""
+    def unused(taken: Column, name: Column) -> Column:
+        numbered = F.transform(F.sequence(F.lit(2), F.size(names) + 1), lambda i: F.concat(name, F.lit("_"), i.cast("string")))
+        free = F.filter(numbered, lambda n: ~F.array_contains(taken, n) & ~F.array_contains(names, n))
+        return F.when(F.array_contains(taken, name), F.get(free, F.lit(0))).otherwise(name)
+
+    return F.aggregate(names, F.array().cast("array<string>"), lambda taken, name: F.array_append(taken, unused(taken, name)))

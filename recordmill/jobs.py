@@ -33,16 +33,11 @@ REQUIRED_FIELDS = ["name", "email"]
 EQUALITY_FILTERS = {"city": "norvik", "dob": ""}
 PAGE = {"name_like": "ma", "email_like": None, "limit": 100, "offset": 200}
 
-_scans: dict[tuple[int, str], LandingScan] = {}
-
 
 def landing_scan(spark: SparkSession, folder: str) -> LandingScan:
-    """The landing readers for one folder, shared by the jobs of a session."""
-    key = (id(spark), folder)
-    if key not in _scans:
-        t = Tables(spark, folder)
-        _scans[key] = LandingScan(t.landing_files, t.landing_lines)
-    return _scans[key]
+    """The landing readers over what the folder holds now."""
+    t = Tables(spark, folder)
+    return LandingScan(t.landing_files, t.landing_lines)
 
 
 def _out(spark: SparkSession, name: str) -> str:

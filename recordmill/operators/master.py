@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.names import CORE_COLUMNS
+from .components import connected_components
 from .search import latest_by_key
 
 MASTER_CORE = ["canonical_key", *CORE_COLUMNS, "ingest_timestamp"]
@@ -86,8 +87,8 @@ def cast_for_storage(df: DataFrame, as_of) -> DataFrame:
             continue
         t = f.dataType.typeName()
         if t in ("float", "double"):
-            text = F.when(F.isnan(c), F.lit("")).otherwise(c.cast("decimal(38,10)").cast("string"))
-            text = F.when(c == F.floor(c), c.cast("decimal(38,0)").cast("string")).otherwise(text)
+            whole = (c == F.rint(c)) & (F.abs(c) < 1e18)
+            text = F.when(F.isnan(c), F.lit("")).when(whole, c.cast("bigint").cast("string")).otherwise(c.cast("string"))
         elif t in ("struct", "array", "map"):
             text = F.to_json(c)
         else:
@@ -109,39 +110,24 @@ def append_rows(master: DataFrame, new_rows: DataFrame) -> DataFrame:
     return with_core_columns(master).unionByName(renamed, allowMissingColumns=True)
 
 
-def link_components(master: DataFrame, max_rounds: int = 64) -> DataFrame:
+def link_components(master: DataFrame) -> DataFrame:
     """Connected components of keys linked by a shared non-empty email or phone.
 
-    Keys and contact values form a bipartite graph; each round gives every
-    contact the smallest label of its keys and every key the smallest label
-    of its contacts, until nothing changes.  Only labels travel, never pairs
-    of keys, so a contact shared by millions of keys costs one aggregate.
-    Each round is checkpointed to keep the plan short.
+    Every contact value links its keys to the smallest of them, so a value
+    shared by any number of keys adds one link per key and never pairs.
     """
-    from ..session import materialize
-
-    edges = (master.select("canonical_key", F.array(
-        F.struct(F.lit("e").alias("t"), F.col("email").alias("v")),
-        F.struct(F.lit("p").alias("t"), F.col("phone").alias("v"))).alias("c"))
-        .select("canonical_key", F.explode("c").alias("c"))
-        .where(F.col("c.v").isNotNull() & (F.col("c.v") != ""))
-        .select("canonical_key", F.col("c.t").alias("t"), F.col("c.v").alias("v")).distinct())
-    edges = materialize(edges)
-    labels = materialize(master.select("canonical_key").distinct().withColumn("label", F.col("canonical_key")))
-    for _ in range(max_rounds):
-        contact = edges.join(labels, "canonical_key").groupBy("t", "v").agg(F.min("label").alias("cl"))
-        proposed = edges.join(contact, ["t", "v"]).groupBy("canonical_key").agg(F.min("cl").alias("pl"))
-        nxt = labels.join(proposed, "canonical_key", "left").select(
-            "canonical_key", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"),
-            (F.col("pl") < F.col("label")).alias("changed"))
-        nxt = materialize(nxt)
-        changed = nxt.where(F.col("changed")).limit(1).count()
-        labels = nxt.select("canonical_key", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "canonical_key", F.col("label").alias("cluster_key"), F.col("cluster_size").cast("bigint"))
+    keys = master.select("canonical_key").distinct()
+    contacts = (master.select("canonical_key", F.inline(F.array(
+        F.struct(F.lit("email").alias("kind"), F.col("email").alias("value")),
+        F.struct(F.lit("phone").alias("kind"), F.col("phone").alias("value")))))
+        .where(F.col("value") != "").distinct())
+    lowest = contacts.groupBy("kind", "value").agg(F.min("canonical_key").alias("lowest"))
+    links = contacts.join(lowest, ["kind", "value"]).where("canonical_key > lowest").select("canonical_key", "lowest")
+    found = connected_components(links).withColumnRenamed("node", "canonical_key")
+    labels = keys.join(found, "canonical_key", "left").select(
+        "canonical_key", F.coalesce("component", "canonical_key").alias("cluster_key"))
+    sizes = labels.groupBy("cluster_key").agg(F.count("*").alias("cluster_size"))
+    return labels.join(sizes, "cluster_key").select("canonical_key", "cluster_key", "cluster_size")
 
 
 # Reference SQL (DuckDB dialect) for the master-table jobs; tests compare with it.

@@ -57,7 +57,10 @@ def wide_records(normalized: DataFrame, files: DataFrame) -> DataFrame:
     hashes 'no_key'.
     """
     maps = normalized.groupBy("file_id", "record_no").agg(
-        F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("values"))
+        F.array_sort(F.collect_list(F.struct("field", "value"))).alias("entries"))
+    # Two spellings of a field (such as XML tags in another case) may meet in one name; the greatest value stays.
+    last = F.filter("entries", lambda e, i: ~F.coalesce(F.get("entries", i + 1)["field"] == e["field"], F.lit(False)))
+    maps = maps.select("file_id", "record_no", F.map_from_entries(last).alias("values"))
     keys = key_fields_per_file(normalized)
     rec = maps.join(keys, "file_id", "left").join(files.select("file_id", "format", "source_rank"), "file_id")
     present = F.coalesce(F.col("key_fields"), F.array().cast("array<string>"))

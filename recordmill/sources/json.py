@@ -147,9 +147,13 @@ def stringify_json(parsed: DataFrame) -> DataFrame:
 
 
 def raw_flat_fields(parsed: DataFrame) -> DataFrame:
-    """Flattened fields before name normalisation: ``file_id, record_no, raw_field, value``."""
+    """Flattened fields before name normalisation: ``file_id, record_no, raw_field, value``.
+
+    An object document arrives as one part per member, so two of them may give one name; the later one counts.
+    """
     good = parsed.where(F.col("parsed.kind") == "object")
-    return _explode_fields(good, "flat").select("file_id", "record_no", "raw_field", "value")
+    return _explode_fields(good, "flat").groupBy("file_id", "record_no", "raw_field").agg(
+        F.max_by("value", "order").alias("value"))
 
 
 def corrupt_json_lines(json_lines: DataFrame, parsed: DataFrame) -> DataFrame:

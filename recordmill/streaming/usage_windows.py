@@ -1,16 +1,14 @@
 """Hourly request counts per API key from the request stream.
 
-The request log is read as a stream of Parquet files.  Copies of a request
-(same id, delivered twice close together) are dropped within a two-hour
-watermark on arrival time.  A row counts in its clock hour of ``ts`` only if
-it arrived (``logged_at``) before the hour's end plus two hours; later rows
-are counted as dropped.  The lateness test is applied per row, so the result
-does not depend on how rows are split into micro-batches.
+A row counts in its clock hour of ``ts`` only if it arrived (``logged_at``)
+before the hour's end plus two hours; later rows are counted as dropped. The
+test is applied per row, so neither the order of the files nor their split into
+micro-batches changes the result.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,34 +18,38 @@ from ..session import job_folder
 LATENESS = "2 hours"
 
 
-def window_counts(stream: DataFrame) -> DataFrame:
-    """The aggregation, for a streaming or a static request frame."""
-    deduped = (stream.withWatermark("logged_at", LATENESS).dropDuplicatesWithinWatermark(["request_id"])
-               if stream.isStreaming else stream.dropDuplicates(["request_id"]))
+def window_counts(requests: DataFrame) -> DataFrame:
+    """The counts for a table of requests; copies of a request_id count once."""
     start = F.date_trunc("hour", F.col("ts"))
     on_time = F.col("logged_at") < start + F.expr(f"INTERVAL 1 HOUR + INTERVAL {LATENESS}")
-    return deduped.groupBy("api_key", start.alias("window_start")).agg(
+    return requests.dropDuplicates(["request_id"]).groupBy("api_key", start.alias("window_start")).agg(
         F.sum(F.when(on_time, 1).otherwise(0)).cast("bigint").alias("requests"),
         F.sum(F.when(on_time & (F.col("endpoint") == "/query"), 1).otherwise(0)).cast("bigint").alias("searches"),
         F.sum(F.when(~on_time, 1).otherwise(0)).cast("bigint").alias("dropped"))
 
 
-def run_usage_windows(spark: SparkSession, folder: str, file_glob: str = "requests.parquet",
-                      max_files_per_trigger: int = 1) -> DataFrame:
-    """Run the stream over the request files of ``folder`` and return the final state.
+def run_usage_windows(spark: SparkSession, folder: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Take in the request files that have arrived and return the counts over all of them.
 
-    The query's progress is kept under the session's checkpoint folder, so
-    a restarted run resumes from its last committed batch.
+    ``requests.parquet`` may be one file or a folder that grows. Each
+    micro-batch adds its rows to a store below the session's checkpoint folder,
+    by day. Progress is kept under a name that depends on ``folder`` only, so a
+    later or restarted run reads new files alone; a batch that is written twice
+    after a failure changes nothing, because copies count once.
     """
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
-    name = f"usage_windows_{uuid.uuid4().hex[:12]}"
-    query = (window_counts(stream).writeStream.outputMode("complete").format("memory").queryName(name)
-             .option("checkpointLocation", job_folder(spark, "recordmill", "streams", name))
-             .start())
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    return spark.table(name).where(F.col("requests") > 0)
+    path = f"{folder.rstrip('/')}/requests.parquet"
+    name = f"usage-windows-{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+    store = job_folder(spark, "recordmill", "streams", name, "rows")
+    columns = ["request_id", "api_key", "endpoint", "ts", "logged_at"]
+
+    def add(batch: DataFrame, _: int) -> None:
+        (batch.select(*columns, F.to_date("ts").alias("day")).dropDuplicates(["request_id"])
+         .write.mode("append").partitionBy("day").parquet(store))
+
+    schema = spark.read.parquet(path).schema
+    query = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+             .writeStream.foreachBatch(add).trigger(availableNow=True)
+             .option("checkpointLocation", job_folder(spark, "recordmill", "streams", name, "progress")).start())
+    query.awaitTermination()
+    stored = spark.read.schema(schema).parquet(store).select(*columns)
+    return window_counts(stored).where(F.col("requests") > 0)

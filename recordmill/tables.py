@@ -21,6 +21,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_evolving_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The same for a table that gained columns over time: all columns that any part file has."""
+    return spark.read.option("mergeSchema", "true").parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
 class Tables:
     """Lazy accessors for the tables of one folder.
 
@@ -35,4 +40,5 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)
+        read = read_evolving_table if name == MASTER_RECORDS else read_table
+        return read(self.spark, self.folder, name)
