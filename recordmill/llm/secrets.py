@@ -105,9 +105,10 @@ def find_secrets(df: DataFrame, text: str = "text") -> DataFrame:
     strings that no other kind covers). Null and empty texts have no spans.
     Needs no column besides ``text``; all rows and columns stay.
     """
-    keep = [c for c in df.columns if c != "secrets"]
-    body = F.coalesce(F.col(text), F.lit(""))
-    df = df.withColumn("_text", body)
+    # Other columns travel in one struct, so that their names cannot clash with those used here.
+    keep = ["row"]
+    df = df.select(F.struct(*[c for c in df.columns if c != "secrets"]).alias("row"),
+                   F.coalesce(F.col(text), F.lit("")).alias("_text"))
     lowered = F.lower("_text")
     named = F.lit(False)
     for name in ASSIGN_NAMES:
@@ -144,7 +145,7 @@ def find_secrets(df: DataFrame, text: str = "text") -> DataFrame:
     names = F.array(*[F.lit(k) for k in KINDS])
     spans = F.transform(F.array_sort(F.concat("_base", more)), lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), F.get(names, s["order"]).alias("kind")))
-    return located.select(*keep, spans.alias("secrets"))
+    return located.select("row.*", spans.alias("secrets"))
 
 
 def redact_secrets(df: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
