@@ -25,39 +25,37 @@ def text_order(column: str) -> Column:
     return F.conv(head, 16, 10).cast("bigint") * 128 + length
 
 
-def hilbert_index(cells: list[Column], bits: int) -> Column:
-    """Position on the Hilbert curve of a cell given by one coordinate of ``bits`` bits per dimension.
+def with_curve(cells: DataFrame, coordinates: list[str], bits: int) -> DataFrame:
+    """Add ``curve``, the position on the Hilbert curve of the cell with these coordinates of ``bits`` bits each.
 
-    Works from the highest bit down on an array of coordinates: lower bits are
-    inverted or exchanged with the first dimension as the curve turns, then the
-    coordinates are Gray-coded and their bits interleaved.
+    Works from the highest bit down: lower bits are inverted or exchanged with
+    the first dimension as the curve turns. Then the coordinates are Gray-coded
+    and their bits interleaved.
     """
-    n = len(cells)
+    n = len(coordinates)
     steps = F.array(*[F.struct(F.lit(1 << b).alias("bit"), F.lit(i).alias("dim"))
                       for b in range(bits - 1, 0, -1) for i in range(n)])
 
     def turn(x: Column, step: Column) -> Column:
         low, own = step["bit"] - 1, F.get(x, step["dim"])
-        first = F.get(x, F.lit(0))
-        swapped = first.bitwiseXOR(own).bitwiseAND(low)
-        set_bit = own.bitwiseAND(step["bit"]) != 0
-        return F.transform(x, lambda v, i: F.when(set_bit, F.when(i == 0, v.bitwiseXOR(low)).otherwise(v))
-                           .when((i == 0) | (i == step["dim"]),
-                                 F.when(step["dim"] == 0, v).otherwise(v.bitwiseXOR(swapped)))
-                           .otherwise(v))
-
-    turned = F.aggregate(steps, F.array(*[c.cast("int") for c in cells]), turn)
+        swapped = F.get(x, F.lit(0)).bitwiseXOR(own).bitwiseAND(low)
+        return F.transform(x, lambda v, i: F.when(
+            own.bitwiseAND(step["bit"]) != 0, F.when(i == 0, v.bitwiseXOR(low)).otherwise(v))
+            .when((step["dim"] != 0) & ((i == 0) | (i == step["dim"])), v.bitwiseXOR(swapped)).otherwise(v))
+
+    out = cells.withColumn("_x", F.aggregate(steps, F.array(*[F.col(c).cast("int") for c in coordinates]), turn))
     # Gray code: each coordinate is combined with all before it.
-    gray = F.transform(turned, lambda v, i: F.aggregate(F.slice(turned, F.lit(1), i + 1), F.lit(0),
-                                                        lambda a, b: a.bitwiseXOR(b)))
-    last = F.element_at(gray, -1)
-    flips = F.aggregate(F.array(*[F.lit(1 << b) for b in range(bits - 1, 0, -1)]), F.lit(0),
-                        lambda t, q: F.when(last.bitwiseAND(q) != 0, t.bitwiseXOR(q - 1)).otherwise(t))
-    coded = F.transform(gray, lambda v: v.bitwiseXOR(flips))
-    picks = F.array(*[F.struct(F.lit(b).alias("bit"), F.lit(i).alias("dim"))
-                      for b in range(bits - 1, -1, -1) for i in range(n)])
-    return F.aggregate(picks, F.lit(0).cast("bigint"), lambda a, p: a * 2 + F.when(
-        F.get(coded, p["dim"]).bitwiseAND(F.call_function("shiftleft", F.lit(1), p["bit"])) != 0, 1).otherwise(0))
+    out = out.withColumn("_x", F.transform("_x", lambda v, i: F.aggregate(
+        F.slice("_x", F.lit(1), i + 1), F.lit(0), lambda a, b: a.bitwiseXOR(b))))
+    out = out.withColumn("_flips", F.aggregate(
+        F.array(*[F.lit(1 << b) for b in range(bits - 1, 0, -1)]), F.lit(0),
+        lambda t, q: F.when(F.element_at("_x", -1).bitwiseAND(q) != 0, t.bitwiseXOR(q - 1)).otherwise(t)))
+    curve = F.lit(0).cast("bigint")
+    for b in range(bits - 1, -1, -1):
+        for i in range(n):
+            digit = F.get("_x", F.lit(i)).bitwiseXOR(F.col("_flips")).bitwiseAND(F.lit(1 << b)) != 0
+            curve = curve + F.when(digit, F.lit(1 << (b * n + n - 1 - i)).cast("bigint")).otherwise(0)
+    return out.withColumn("curve", curve).drop("_x", "_flips")
 
 
 def quantise(df: DataFrame, dimensions: dict[str, Column], bits: int) -> DataFrame:
@@ -82,13 +80,12 @@ def shard_by_curve(df: DataFrame, dimensions: dict[str, Column], shards: int, ti
     one at most. Rows of one cell are ordered by a hash of the ``tie`` columns,
     which may repeat or be null. A cell may hold any share of the rows: it is
     numbered in runs of about ``rows_per_run`` by that hash. An empty table
-    gives an empty result.
+    gives an empty result. Columns of ``df`` with the names of new ones are replaced.
     """
-    cells = quantise(df, dimensions, bits)
-    order = F.xxhash64(*tie)
-    placed = cells.withColumn("curve", hilbert_index([F.col(f"cell_{d}") for d in dimensions], bits)) \
-        .drop(*[f"cell_{d}" for d in dimensions]).withColumn("_order", order)
-    placed = stored(placed, "curve-order")
+    df = df.drop("curve", "shard", "slot")
+    cells, names = quantise(df, dimensions, bits), [f"cell_{d}" for d in dimensions]
+    curve = with_curve(cells.select(*names).distinct(), names, bits)  # at most 2 ** (bits * dimensions) rows
+    placed = stored(cells.join(F.broadcast(curve), names).drop(*names).withColumn("_order", F.xxhash64(*tie)), "curve-order")
     total = placed.count()
     runs = max(1, total // rows_per_run)
     # Equal slices of the hash range, in hash order.
