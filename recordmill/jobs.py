@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import accounts as acct
+from .operators import birth_dates, history
 from .operators import master as mst
 from .operators import reports as rpt
 from .operators import search
@@ -168,6 +169,11 @@ def approx_distinct_people(spark, folder):
     return lj.distinct_people_estimate(landing_scan(spark, folder))
 
 
+def parse_birth_dates(spark, folder):
+    """Real dates for the birth dates of all scanned records."""
+    return birth_dates.parse_birth_dates(landing_scan(spark, folder).resolved)
+
+
 # ---- master table -------------------------------------------------------------
 
 def read_master_evolved(spark, folder):
@@ -180,6 +186,20 @@ def compact_master_latest(spark, folder):
     return spark.read.parquet(path)
 
 
+def master_change_history(spark, folder):
+    """What changed in each master record, and when."""
+    return history.change_history(Tables(spark, folder).master_records)
+
+
+def apply_account_updates(spark, folder):
+    """Write users and credits with the administrative changes, and return the outcome of each change."""
+    t, path = Tables(spark, folder), _out(spark, "account_updates")
+    users, credits, outcomes = acct.apply_account_updates(t.users, t.credits, t.account_updates)
+    users.write.parquet(f"{path}/users.parquet")
+    credits.write.parquet(f"{path}/credits.parquet")
+    return outcomes
+
+
 def master_duplicate_keys(spark, folder):
     return mst.duplicate_keys(Tables(spark, folder).master_records)
 

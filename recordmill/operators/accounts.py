@@ -217,27 +217,30 @@ def constraint_audit(users: DataFrame, api_keys: DataFrame, credits: DataFrame,
     return out
 
 
-def apply_account_updates(users: DataFrame, credits: DataFrame, promotions: DataFrame, balances: DataFrame):
+def apply_account_updates(users: DataFrame, credits: DataFrame, updates: DataFrame):
     """Promote users to admin by exact email and set balances by user id.
 
-    ``promotions`` has ``email``; ``balances`` has ``user_id, credits_balance,
-    ts``.  Returns (users, credits, unmatched changes).
+    ``updates`` has ``request_id, ts, kind ('promote' | 'set_balance'),
+    user_email, user_id, credits_balance``. Returns the new users and credits
+    and, per update, ``request_id, kind, user_id, status``: 'applied',
+    'superseded' by a later update of the same balance, or 'unknown user'.
     """
-    promo = promotions.select("email").distinct().withColumn("_promote", F.lit(True))
-    new_users = users.join(promo, "email", "left").select(
-        "id", "name", "email", (F.col("is_admin") | F.coalesce(F.col("_promote"), F.lit(False))).alias("is_admin"),
-        "created_at")
-    last = balances.groupBy("user_id").agg(F.max_by(F.struct("credits_balance", "ts"), "ts").alias("b")).select(
-        "user_id", F.col("b.credits_balance").alias("_new"), F.col("b.ts").alias("_ts"))
-    known = last.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-    new_credits = credits.join(known, "user_id", "full").select(
-        "user_id", F.coalesce("_new", "credits_balance").cast("bigint").alias("credits_balance"),
-        F.coalesce("_ts", "updated_at").alias("updated_at"))
-    unmatched = (promo.join(users.select("email"), "email", "left_anti").select(
-        F.lit("promote").alias("change"), F.col("email").alias("target"))
-        .unionByName(last.join(users.select(F.col("id").alias("user_id")), "user_id", "left_anti").select(
-            F.lit("set_balance").alias("change"), F.col("user_id").cast("string").alias("target"))))
-    return new_users, new_credits, unmatched
+    promoted = updates.where("kind = 'promote'").join(
+        users.select(F.col("email").alias("user_email"), F.col("id").alias("found")), "user_email", "left")
+    new_users = users.join(promoted.select(F.col("found").alias("id")).distinct().withColumn("promoted", F.lit(True)), "id", "left") \
+        .withColumn("is_admin", F.col("is_admin") | F.coalesce("promoted", F.lit(False))).select(*users.columns)
+    balances = updates.where("kind = 'set_balance'").join(users.select(F.col("id").alias("found")), F.col("user_id") == F.col("found"), "left")
+    last = balances.where("found IS NOT NULL").groupBy("user_id").agg(
+        F.max(F.struct("ts", "request_id", "credits_balance")).alias("last"))
+    new_credits = credits.join(last, "user_id", "full").select(
+        "user_id", F.when(F.col("last").isNotNull(), F.col("last.credits_balance")).otherwise(F.col("credits_balance")).alias("credits_balance"),
+        F.coalesce("last.ts", "updated_at").alias("updated_at"))
+    judged = balances.join(last, "user_id", "left").select(
+        "request_id", "kind", "user_id", F.when(F.col("found").isNull(), "unknown user").when(
+            F.col("request_id") == F.col("last.request_id"), "applied").otherwise("superseded").alias("status"))
+    outcomes = promoted.groupBy("request_id", "kind").agg(F.min("found").alias("user_id")).withColumn(
+        "status", F.when(F.col("user_id").isNull(), "unknown user").otherwise("applied")).unionByName(judged)
+    return new_users, new_credits, outcomes
 
 
 # Reference SQL (DuckDB dialect) for the account jobs; tests compare with it.

@@ -47,7 +47,8 @@ def run_usage_windows(spark: SparkSession, folder: str, max_files_per_trigger: i
          .write.mode("append").partitionBy("day").parquet(store))
 
     schema = spark.read.parquet(path).schema
-    query = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+    # As a pattern the path may name a single file; a plain path must be a folder.
+    query = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(f"{path[:-1]}[t]")
              .writeStream.foreachBatch(add).trigger(availableNow=True)
              .option("checkpointLocation", job_folder(spark, "recordmill", "streams", name, "progress")).start())
     query.awaitTermination()
