@@ -18,7 +18,7 @@ from recordmill.tables import read_table
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT_PERCENT = 80
-BROADCAST_ROWS = 2_000_000  # 16 to 24 bytes a row
+BROADCAST_ROWS = 1_000_000  # two numbers a row
 
 
 def _shingles(df: DataFrame, keep: list[str], size: int) -> DataFrame:

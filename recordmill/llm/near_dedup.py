@@ -27,7 +27,7 @@ MIN_SIMILARITY_PERCENT = 85
 # A pair at the threshold shares none of the bands with a chance of about 3 in a million.
 BANDS, BAND_ROWS = 40, 8
 RANK_BITS = 20
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 500_000  # about 130 bytes a row in memory
 GROUP_SHINGLES = 2_000_000  # a proposed group with more is compared in blocks
 PIVOT_BYTES = 32 << 20
 
