@@ -82,7 +82,7 @@ def measure(texts: pa.Array) -> dict[str, np.ndarray]:
     codes = flat.dictionary_encode().indices.to_numpy(zero_copy_only=False).astype(np.int64)
     distinct = np.unique(line_doc[worded] * (len(flat) + 1) + codes[worded]) // (len(flat) + 1)
     n_lines = np.bincount(line_doc[worded], minlength=len(texts))
-    count = lambda pattern: pc.count_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
+    count = lambda pattern: pc.count_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
     return {"n_words": n_words, "word_chars": _sums(lengths[words.codes] if len(lengths) else np.empty(0), starts),
             "n_symbols": count(r"[#*$%&|<>]"), "n_dup_lines": n_lines - np.bincount(distinct, minlength=len(texts)),
             "n_repeat_words": _sums(covered, starts), "n_lines": n_lines,

@@ -61,8 +61,8 @@ def features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     starts, n = words.starts, np.maximum(np.diff(words.starts), 1)
     vocabulary = words.vocabulary
     lower = pc.utf8_trim(pc.utf8_lower(vocabulary), characters=PUNCTUATION)
-    array = lambda x: pc.fill_null(x, 0).to_numpy(zero_copy_only=False).astype(np.float64)
-    known = lambda x, terms: array(pc.is_in(x, pa.array(terms, pa.string())).cast(pa.int8()))
+    array = lambda x: pc.fill_null(x, 0).to_numpy(zero_copy_only=False).astype(np.float64)
+    known = lambda x, terms: array(pc.is_in(x, pa.array(terms, pa.string())).cast(pa.int8()))
     hit = known(lower, lexicon.words)
     stem = known(pc.utf8_slice_codeunits(lower, 0, STEM), lexicon.stems)
     mixed = array(pc.match_substring_regex(lower, r"\pL[0-9@$!*]+\pL").cast(pa.int8()))
