@@ -24,7 +24,7 @@ def parse_birth_dates(records: DataFrame) -> DataFrame:
     dob = F.when(F.col("field") == "dob", F.coalesce("value", F.lit("")))
     rows = records.groupBy("file_id", "record_no").agg(F.max(dob).alias("dob"))
     text = F.regexp_replace("dob", "(?U)^\\s+|\\s+$", "")
-    part = lambda i: F.regexp_extract("text", YEAR_LAST, i)
+    part = lambda i: F.regexp_extract("text", YEAR_LAST, i)
     read = rows.withColumn("text", text).select(
         "file_id", "record_no", "dob", "text",
         _date(F.regexp_extract("text", YEAR_FIRST, 1), F.regexp_extract("text", YEAR_FIRST, 3),

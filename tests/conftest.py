@@ -6,7 +6,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from recordmill.session import build_session, ensure_checkpoint_dir  # noqa: E402
+from recordmill.session import build_session, ensure_checkpoint_dir
 
 
 @pytest.fixture(scope="session")

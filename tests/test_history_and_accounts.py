@@ -26,7 +26,7 @@ def test_birth_dates(spark):
     rows = [(f, i, "dob" if v is not None else "name", v or "") for f, vs in values.items() for i, v in enumerate(vs)]
     records = spark.createDataFrame([*rows, (5, 1, "name", "x")], "file_id long, record_no int, field string, value string")
     got = {(r["file_id"], r["record_no"]): (r["birth_date"], r["status"]) for r in parse_birth_dates(records).collect()}
-    ok = lambda *d: (date(*d), "ok")
+    ok = lambda *d: (date(*d), "ok")
     assert got == {
         (1, 0): ok(1990, 3, 25), (1, 1): ok(1990, 4, 3), (1, 2): ok(1991, 5, 5), (1, 3): ok(1990, 2, 3),
         (1, 4): (None, "invalid"), (1, 5): (None, "empty"), (1, 6): (None, "invalid"), (1, 7): (None, "empty"),
