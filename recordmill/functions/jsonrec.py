@@ -10,6 +10,7 @@ splitting into records and everything after it happens in Spark.
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pandas as pd
@@ -141,3 +142,45 @@ def _parse_json_udf(texts: pd.Series) -> pd.DataFrame:
 def parse_json_record(text: Column) -> Column:
     """Struct ``kind, flat, top`` for a JSON text column (see :func:`parse_record`)."""
     return _parse_json_udf(text)
+
+
+STRUCTURE = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|[{}\[\],]')
+
+
+def cut_members(text: str, depth: int) -> tuple[str, list[str]]:
+    """Cut one line of a JSON document at the members of its outermost array or object.
+
+    ``depth`` counts the brackets open before the line. Gives the text outside
+    the members (the outermost brackets, when all is well) and the texts between
+    the separators; the first one goes on with the member of the line before.
+    """
+    outside, members, start = "", [""], 0
+    for token in STRUCTURE.finditer(text):
+        mark = token.group()
+        if mark in "{[":
+            depth += 1
+            if depth == 1:
+                outside += text[start:token.end()]
+                start = token.end()
+        elif mark in "}]":
+            depth -= 1
+            if depth == 0:
+                members[-1] += text[start:token.start()]
+                outside += mark
+                start = token.end()
+        elif mark == "," and depth == 1:
+            members[-1] += text[start:token.start()]
+            members.append("")
+            start = token.end()
+    if depth > 0:
+        members[-1] += text[start:]
+    else:
+        outside += text[start:]
+    return outside.strip(" \t\r"), members
+
+
+@pandas_udf(T.StructType([T.StructField("outside", T.StringType()),
+                          T.StructField("members", T.ArrayType(T.StringType()))]))
+def cut_json_line(texts: pd.Series, depths: pd.Series) -> pd.DataFrame:
+    """:func:`cut_members` of a text column and a depth column."""
+    return pd.DataFrame([cut_members(t, d) for t, d in zip(texts, depths)], columns=["outside", "members"])

@@ -46,3 +46,8 @@ def cap_length(c: Column | str, max_length: int = MAX_VALUE_LENGTH) -> Column:
 def normalize_identity(c: Column | str) -> Column:
     """Lower-case and remove leading and trailing U+0020 spaces (only those)."""
     return F.trim(F.lower(_col(c)))
+
+
+def is_blank(text: Column) -> Column:
+    """Whether a text holds nothing but Unicode white space."""
+    return F.regexp_replace(text, "(?U)\\s+", "") == F.lit("")

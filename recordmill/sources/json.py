@@ -1,10 +1,10 @@
 """JSON files: JSON Lines, whole documents, corrupt-line quarantine.
 
 A json file is a *document* when its lines joined with newlines form one
-JSON array or object; otherwise each line is a record.  Documents are cut
-into elements (or members) by a running bracket depth over the file's
-tokens, so a large document never has to fit in one task; each element is
-then parsed on its own.
+JSON array or object; otherwise each line is a record.  A JSON string never
+runs over a line end, so a running bracket depth over the lines tells where
+each line stands in its document.  Lines are cut at the document's members and
+each member is parsed on its own; a document never has to fit in one task.
 """
 
 from __future__ import annotations
@@ -12,17 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.jsonrec import parse_json_record
+from ..functions.jsonrec import cut_json_line, parse_json_record
 from ..functions.names import normalize_field_name
+from ..functions.text import is_blank
 from ..operators.running import running_sums
 from ..session import materialize
 
 STRING = '"[^"\\\\]*+(?:\\\\.[^"\\\\]*+)*+"'
-TOKEN = STRING + '|[{}\\[\\],:]|[^\\s"{}\\[\\],:]+'
-
-
-def _blank(text):
-    return F.regexp_replace(text, "(?U)\\s", "") == F.lit("")
 
 
 def _line_depths(json_lines: DataFrame) -> DataFrame:
@@ -30,14 +26,13 @@ def _line_depths(json_lines: DataFrame) -> DataFrame:
     bare = F.regexp_replace(F.col("text"), STRING, '""')
     opens = F.length(F.regexp_replace(bare, "[^{\\[]", ""))
     closes = F.length(F.regexp_replace(bare, "[^}\\]]", ""))
-    lines = json_lines.withColumn("delta", opens - closes).withColumn("blank", _blank(F.col("text")))
+    lines = json_lines.withColumn("delta", opens - closes).withColumn("blank", is_blank(F.col("text")))
     return running_sums(lines, ["file_id"], ["line_no"], {"depth_before": F.col("delta")}, inclusive=False)
 
 
-def document_candidates(json_lines: DataFrame) -> DataFrame:
+def _document_candidates(depths: DataFrame) -> DataFrame:
     """Files whose line structure allows one top-level value: ``file_id``."""
-    d = _line_depths(json_lines)
-    stats = d.groupBy("file_id").agg(
+    stats = depths.groupBy("file_id").agg(
         F.sum(F.when(~F.col("blank") & (F.col("depth_before") == 0), 1).otherwise(0)).alias("starts"),
         F.sum("delta").alias("final"),
         F.min(F.col("depth_before") + F.col("delta")).alias("lowest"),
@@ -45,51 +40,36 @@ def document_candidates(json_lines: DataFrame) -> DataFrame:
     return stats.where((F.col("starts") == 1) & (F.col("final") == 0) & (F.col("lowest") >= 0)).select("file_id")
 
 
-def _document_tokens(doc_lines: DataFrame) -> DataFrame:
-    """Tokens of candidate document files with ``depth`` (before the token)
-    and ``part`` (number of depth-1 separators before the token)."""
-    toks = doc_lines.select("file_id", "line_no",
-                            F.posexplode(F.regexp_extract_all(F.col("text"), F.lit(TOKEN), 0)).alias("pos", "tok"))
-    toks = running_sums(toks, ["file_id"], ["line_no", "pos"], {
-        "depth": F.when(F.col("tok").isin("{", "["), 1).when(F.col("tok").isin("}", "]"), -1).otherwise(0),
-    }, inclusive=False)
-    return running_sums(toks, ["file_id"], ["line_no", "pos"], {
-        "part": F.when((F.col("tok") == ",") & (F.col("depth") == 1), 1).otherwise(0)}, inclusive=False)
-
-
 def json_layout(json_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(parsed parts of document files, ``file_id, top_tok`` of document files).
+    """(parsed members of document files, ``file_id, brackets`` of document files).
 
-    A part is one array element (its 0-based ``part_no`` gives the record
-    position) or, for an object document, one member.
+    A member is one array element (its 0-based ``member`` gives the record
+    position) or one key and value of an object.
     """
-    cand = document_candidates(json_lines)
-    toks = materialize(_document_tokens(json_lines.join(cand, "file_id", "left_semi")))
-    stats = toks.groupBy("file_id").agg(
-        F.sum(F.when(F.col("depth") == 0, 1).otherwise(0)).alias("n_top"),
-        F.min_by("tok", F.struct("line_no", "pos")).alias("top_tok"),
-        F.sum(F.when((F.col("depth") == 1) & (F.col("tok") == ","), 1).otherwise(0)).alias("n_seps"),
-        F.count(F.lit(1)).alias("n_tokens"),
-    )
-    inner = toks.where((F.col("depth") >= 1) & ~((F.col("depth") == 1) & F.col("tok").isin(",", "]", "}")))
-    parts = inner.groupBy("file_id", "part").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "pos", "tok"))),
-                                 lambda s: s["tok"]), " ").alias("text"))
-    parts = parts.join(stats.select("file_id", "top_tok"), "file_id")
-    member_text = F.concat(F.lit("{"), F.col("text"), F.lit("}"))
-    parts = parts.withColumn("parsed", parse_json_record(
-        F.when(F.col("top_tok") == "{", member_text).otherwise(F.col("text"))))
-    per_file = parts.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("n_parts"), F.max("part").alias("max_part"),
-        F.sum(F.when(F.col("parsed.kind") == "invalid", 1).otherwise(0)).alias("bad"))
-    f = stats.join(per_file, "file_id", "left")
-    well_formed = ((F.col("n_top") == 1) & F.col("top_tok").isin("[", "{") & (
-        (F.col("n_tokens") == 2)
-        | ((F.col("bad") == 0) & (F.col("n_parts") == F.col("n_seps") + 1) & (F.col("max_part") == F.col("n_seps")))))
-    docs = f.where(well_formed).select("file_id", "top_tok")
-    parts = parts.join(docs.select("file_id"), "file_id", "left_semi").select(
-        "file_id", "top_tok", F.col("part").alias("part_no"), "parsed")
-    return parts, docs
+    depths = materialize(_line_depths(json_lines))
+    lines = depths.join(_document_candidates(depths), "file_id", "left_semi").select(
+        "file_id", "line_no", cut_json_line("text", "depth_before").alias("cut"))
+    lines = materialize(running_sums(lines, ["file_id"], ["line_no"], {"before": F.size("cut.members") - 1},
+                                     inclusive=False))
+    outside = F.when(F.col("cut.outside") != "", F.struct("line_no", "cut.outside"))
+    files = lines.groupBy("file_id").agg(
+        F.array_join(F.array_sort(F.collect_list(outside))["outside"], "").alias("brackets"),
+        (F.sum(F.size("cut.members") - 1) + 1).alias("n_members"))
+    files = files.where(F.col("brackets").isin("[]", "{}"))
+    pieces = lines.select("file_id", "line_no", "before", F.posexplode("cut.members").alias("pos", "text")).where(
+        ~F.col("text").rlike("^[ \\t\\r]*$"))
+    members = pieces.groupBy("file_id", (F.col("before") + F.col("pos")).alias("member")).agg(
+        F.array_join(F.array_sort(F.collect_list(F.struct("line_no", "text")))["text"], "\n").alias("text"))
+    members = members.join(files.select("file_id", "brackets"), "file_id")
+    is_object = F.col("brackets") == "{}"
+    members = materialize(members.select("file_id", "brackets", "member", parse_json_record(
+        F.when(is_object, F.concat(F.lit("{"), F.col("text"), F.lit("}"))).otherwise(F.col("text"))).alias("parsed")))
+    found = members.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_found"),
+                                           F.bool_or(F.col("parsed.kind") == "invalid").alias("invalid"))
+    well_formed = F.when(F.col("n_found").isNull(), F.col("n_members") == 1).otherwise(
+        ~F.col("invalid") & (F.col("n_found") == F.col("n_members")))
+    documents = files.join(found, "file_id", "left").where(well_formed).select("file_id", "brackets")
+    return members.join(documents.select("file_id"), "file_id", "left_semi"), documents
 
 
 def _explode_fields(df: DataFrame, which: str) -> DataFrame:
@@ -111,15 +91,15 @@ def parsed_json(json_lines: DataFrame) -> DataFrame:
     parsed`` where ``parsed`` is the struct of :func:`parse_json_record`.
     Blank lines of JSON Lines files are left out.
     """
-    parts, docs = json_layout(json_lines)
-    doc_records = parts.select(
+    members, docs = json_layout(json_lines)
+    doc_records = members.select(
         "file_id",
-        F.when(F.col("top_tok") == "[", F.col("part_no") + 1).otherwise(F.lit(1)).cast("int").alias("record_no"),
+        F.when(F.col("brackets") == "[]", F.col("member") + 1).otherwise(F.lit(1)).cast("int").alias("record_no"),
         F.lit(None).cast("int").alias("line_no"), F.lit("document").alias("source"),
-        F.col("part_no").alias("order"), "parsed")
+        F.col("member").alias("order"), "parsed")
     doc_records = doc_records.where((F.col("parsed.kind") == "object"))
     line_records = (json_lines.join(docs.select("file_id"), "file_id", "left_anti")
-                    .where(~_blank(F.col("text")))
+                    .where(~is_blank(F.col("text")))
                     .select("file_id", F.col("line_no").cast("int").alias("record_no"),
                             F.col("line_no").cast("int").alias("line_no"), F.lit("lines").alias("source"),
                             F.lit(0).cast("long").alias("order"), parse_json_record(F.col("text")).alias("parsed")))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import is_blank
+
 # Extension -> format; everything else is skipped.
 FORMAT_BY_EXTENSION = {
     "csv": "csv",
@@ -91,19 +93,11 @@ def decode_lines(landing_lines: DataFrame, encodings: DataFrame) -> DataFrame:
                     F.when(F.col("encoding") == F.lit(UTF8), utf8).otherwise(latin).alias("text")))
 
 
-def decoded_text_lines(landing_files: DataFrame, landing_lines: DataFrame) -> DataFrame:
-    """Decoded lines with their file's format: ``file_id, format, line_no, text``."""
-    files = discover_files(landing_files).select("file_id", "format")
-    enc = detect_encodings(landing_lines)
-    return decode_lines(landing_lines, enc).join(files, "file_id")
-
-
 def _first_line_stats(decoded: DataFrame) -> DataFrame:
     """Per file: line 1's text and the first non-blank line's text."""
-    non_blank = F.trim(F.col("text")) != F.lit("")
     return decoded.groupBy("file_id").agg(
         F.max(F.when(F.col("line_no") == 1, F.col("text"))).alias("line1"),
-        F.min_by(F.col("text"), F.when(non_blank, F.col("line_no"))).alias("first_text"),
+        F.min_by(F.col("text"), F.when(~is_blank(F.col("text")), F.col("line_no"))).alias("first_text"),
         F.count(F.lit(1)).alias("n_lines"),
     )
 
@@ -111,7 +105,7 @@ def _first_line_stats(decoded: DataFrame) -> DataFrame:
 def triage_files(landing_files: DataFrame, decoded: DataFrame, malformed_xml: DataFrame) -> DataFrame:
     """``file_id, format, status, reason`` for every landing file.
 
-    ``decoded`` comes from :func:`decoded_text_lines`; ``malformed_xml`` lists
+    ``decoded`` holds the decoded lines with their file's ``format``; ``malformed_xml`` lists
     the ``file_id`` of XML files that are not one well-formed document.
     """
     files = discover_files(landing_files).select("file_id", "ext", "format")

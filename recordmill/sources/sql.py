@@ -1,26 +1,34 @@
 """SQL dump files: rows of ``INSERT INTO name (cols) VALUES (...), (...);``.
 
-Lines are tokenised with one quote-aware regular expression; statement
-ends, parenthesis depth and value separators are then counted in reading
-order with running sums, so statements may span lines and a very large
-statement is never gathered into one task.
+Lines are tokenised with one quote-aware regular expression, after lines that
+a quoted value or comment runs across have been joined; statement ends,
+parenthesis depth and value separators are then counted in reading order with
+running sums, so statements may span lines and a very large statement is never
+gathered into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.names import normalize_field_name
 from ..functions.text import cap_length
 from ..operators.running import running_sums
+from ..operators.split_lines import join_split_lines
 from ..session import materialize
 
-# Comments, quoted strings (doubled or backslash-escaped quotes), back-quoted
-# names, punctuation, and bare words.
-TOKEN = ("--[^\\n]*|/\\*.*?\\*/|'[^'\\\\]*+(?:(?:\\\\.|'')[^'\\\\]*+)*+'"
-         "|\"[^\"\\\\]*+(?:(?:\\\\.|\"\")[^\"\\\\]*+)*+\"|`[^`]*`"
-         "|[(),;]|[^\\s(),;'\"`]+")
+# Comments, and values and names in quotes; a doubled quote stands for one, a backslash for itself.
+QUOTED = "(?s)--[^\\n]*+|/\\*.*?\\*/|'[^']*+(?:''[^']*+)*+'|\"[^\"]*+(?:\"\"[^\"]*+)*+\"|`[^`]*+`"
+# The same, punctuation, and bare words.
+TOKEN = QUOTED + "|[(),;]|[^\\s(),;'\"`]+"
+OPENERS = ["'", '"', "`", "/*"]
+
+
+def _open_after(text: Column) -> Column:
+    """Which of ``OPENERS`` is open after the text (from 1), or 0."""
+    first = F.regexp_extract(F.regexp_replace(text, QUOTED, " "), "['\"`]|/\\*", 0)
+    return F.array_position(F.array(*[F.lit(o) for o in OPENERS]), first).cast("int")
 
 
 def _unquote_name(tok):
@@ -28,26 +36,23 @@ def _unquote_name(tok):
 
 
 def _value_text(tok):
-    single = tok.startswith("'") & tok.endswith("'") & (F.length(tok) >= 2)
-    double = tok.startswith('"') & tok.endswith('"') & (F.length(tok) >= 2)
-    inner = F.regexp_replace(tok, "^.|.$", "")
-    unescaped = F.regexp_replace(F.regexp_replace(inner, "''", "'"), "\\\\(.)", "$1")
-    return (F.when(single, unescaped)
-            .when(double, F.regexp_replace(F.regexp_replace(inner, '""', '"'), "\\\\(.)", "$1"))
+    inner = F.substring(tok, F.lit(2), F.length(tok) - 2)
+    return (F.when(tok.startswith("'"), F.replace(inner, F.lit("''"), F.lit("'")))
+            .when(tok.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
             .when(F.upper(tok) == "NULL", F.lit(""))
             .otherwise(tok))
 
 
 def sql_tokens(sql_lines: DataFrame) -> DataFrame:
-    toks = sql_lines.select(
+    toks = materialize(join_split_lines(sql_lines, _open_after, OPENERS)).select(
         "file_id", "line_no",
         F.posexplode(F.regexp_extract_all(F.col("text"), F.lit(TOKEN), 0)).alias("pos", "tok"))
     toks = toks.where(~F.col("tok").startswith("--") & ~F.col("tok").startswith("/*"))
-    toks = running_sums(toks, ["file_id"], ["line_no", "pos"], {
+    toks = materialize(running_sums(toks, ["file_id"], ["line_no", "pos"], {
         "stmt": F.when(F.col("tok") == ";", 1).otherwise(0),
         "ordinal": F.lit(1),
         "depth_all": F.when(F.col("tok") == "(", 1).when(F.col("tok") == ")", -1).otherwise(0),
-    }, inclusive=False)
+    }, inclusive=False))
     # Token position inside its statement.
     starts = toks.groupBy("file_id", "stmt").agg(F.min("ordinal").alias("stmt_start"))
     toks = toks.join(starts, ["file_id", "stmt"]).withColumn("idx", F.col("ordinal") - F.col("stmt_start"))
@@ -75,6 +80,7 @@ def scan_sql(sql_lines: DataFrame) -> DataFrame:
     record_no is the tuple's ordinal in the file across all INSERT
     statements; a short tuple leaves '' in its last columns, extra values are
     dropped, unquoted NULL gives '', values are capped at 10,000 characters.
+    Of columns with one normalised name the last counts.
     """
     toks = materialize(sql_tokens(sql_lines))
     in_group = toks.where((F.col("depth") == 1) & ~F.col("tok").isin(",", "(", ")"))
@@ -85,7 +91,8 @@ def scan_sql(sql_lines: DataFrame) -> DataFrame:
         "slot", F.col("commas") - F.col("commas_at_open"))
     columns = (vals.join(group_start.where(F.col("open_idx") == 3).select("file_id", "grp"), ["file_id", "grp"],
                          "left_semi")
-               .select("file_id", "stmt", "slot", normalize_field_name(_unquote_name(F.col("tok"))).alias("field")))
+               .groupBy("file_id", "stmt", normalize_field_name(_unquote_name(F.col("tok"))).alias("field"))
+               .agg(F.max("slot").alias("slot")))
     tuples = group_start.where(F.col("open_idx") > 3).select("file_id", "stmt", "grp", "tuple_no")
     values = (vals.join(tuples.select("file_id", "grp"), ["file_id", "grp"], "left_semi")
               .groupBy("file_id", "grp", "slot").agg(F.min_by("tok", F.struct("line_no", "pos")).alias("tok")))

@@ -1,6 +1,7 @@
 """XML files whose root's children are contact records, whatever their tag.
 
-Tags are counted in reading order with a running depth, so each child of
+Lines that a tag, comment or CDATA section runs across are joined first. Tags
+are then counted in reading order with a running depth, so each child of
 the root becomes its own small fragment; only fragments are parsed, never
 a whole file.  A file is well formed when its depth returns to zero exactly
 once at the end, it has one root whose closing tag matches, nothing but
@@ -9,19 +10,33 @@ white space sits outside the root, and every fragment parses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.names import normalize_field_name
 from ..functions.xmlrec import parse_xml_fragment
 from ..operators.running import running_sums
+from ..operators.split_lines import join_split_lines
 from ..session import materialize
 
-TOKEN = "<!--.*?-->|<!\\[CDATA\\[.*?\\]\\]>|<[^>]*>|[^<]+"
+MARKUP = ("(?s)<!--.*?-->|<!\\[CDATA\\[.*?\\]\\]>|<\\?.*?\\?>|<!DOCTYPE[^\\[>]*+(?:\\[.*?\\]\\s*+)?>"
+          "|<(?!!--|!\\[CDATA\\[|\\?|!DOCTYPE)[^>\"']*+(?:(?:\"[^\"]*+\"|'[^']*+')[^>\"']*+)*+>")
+TOKEN = MARKUP + "|[^<]+|<"
+# Texts that leave a construct open: comment, CDATA, instruction, document type, tag, and tag in either quote.
+OPENERS = ["<!--", "<![CDATA[", "<?", "<!DOCTYPE[", "<x ", '<x "', "<x '"]
+
+
+def _open_after(text: Column) -> Column:
+    """Which of ``OPENERS`` is open after the text (from 1), or 0."""
+    rest = F.regexp_extract(F.regexp_replace(text, MARKUP, ""), "(?s)<.*", 0)
+    quote = F.regexp_extract(F.regexp_replace(rest, "\"[^\"]*+\"|'[^']*+'", ""), "[\"']", 0)
+    return (F.when(rest == "", 0).when(rest.startswith("<!--"), 1).when(rest.startswith("<![CDATA["), 2)
+            .when(rest.startswith("<?"), 3).when(rest.rlike("^<!DOCTYPE[^\\[]*\\["), 4)
+            .when(quote == '"', 6).when(quote == "'", 7).otherwise(5))
 
 
 def _tokens(xml_lines: DataFrame) -> DataFrame:
-    toks = xml_lines.select(
+    toks = materialize(join_split_lines(xml_lines, _open_after, OPENERS)).select(
         "file_id", "line_no",
         F.posexplode(F.regexp_extract_all(F.concat(F.col("text"), F.lit("\n")), F.lit(TOKEN), 0)).alias("pos", "tok"))
     is_tag = F.col("tok").startswith("<") & ~F.col("tok").startswith("<!") & ~F.col("tok").startswith("<?")
@@ -74,22 +89,12 @@ def xml_fragments(xml_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return frags, files.select("file_id", F.coalesce(well, F.lit(False)).alias("well_formed"))
 
 
-def malformed_xml_files(xml_lines: DataFrame) -> DataFrame:
-    _, files = xml_fragments(xml_lines)
-    return files.where(~F.col("well_formed")).select("file_id")
-
-
-def scan_xml(xml_lines: DataFrame) -> DataFrame:
-    """Long-form records of well-formed XML files.
+def records_from_fragments(frags: DataFrame, files: DataFrame) -> DataFrame:
+    """Long-form records from parsed fragments of well-formed files.
 
-    A root whose children are all leaves with distinct tags is one record.
+    A root whose children are all leaves with distinct tags is one record. The
+    texts of a tag that a record repeats become one JSON array.
     """
-    frags, files = xml_fragments(xml_lines)
-    return records_from_fragments(frags, files)
-
-
-def records_from_fragments(frags: DataFrame, files: DataFrame) -> DataFrame:
-    """Long-form records from parsed fragments of well-formed files."""
     frags = frags.join(files.where("well_formed").select("file_id"), "file_id", "left_semi")
     shape = frags.groupBy("file_id").agg(
         F.bool_and("parsed.is_leaf").alias("all_leaves"),
@@ -98,15 +103,10 @@ def records_from_fragments(frags: DataFrame, files: DataFrame) -> DataFrame:
         "file_id", F.lit(True).alias("flat_root"))
     frags = frags.join(flat_root, "file_id", "left")
     fields = frags.select(
-        "file_id",
-        F.when(F.col("flat_root"), F.lit(1)).otherwise(F.col("record_no")).cast("int").alias("record_no"),
-        F.explode("parsed.fields").alias("f"))
-    return fields.select("file_id", "record_no", normalize_field_name(F.col("f.field")).alias("field"),
-                         F.col("f.value").alias("value"))
-
-
-def raw_xml_tags(xml_lines: DataFrame) -> DataFrame:
-    """``file_id, raw_field`` of every tag that yields a field."""
-    frags, files = xml_fragments(xml_lines)
-    frags = frags.join(files.where("well_formed").select("file_id"), "file_id", "left_semi")
-    return frags.select("file_id", F.explode("parsed.fields.field").alias("raw_field"))
+        "file_id", F.when(F.col("flat_root"), F.lit(1)).otherwise(F.col("record_no")).cast("int").alias("record_no"),
+        F.col("record_no").alias("part"), F.posexplode("parsed.fields").alias("pos", "f"))
+    texts = F.transform(F.array_sort(F.collect_list(F.struct("part", "pos", "f.value"))), lambda s: s["value"])
+    return (fields.groupBy("file_id", "record_no", normalize_field_name(F.col("f.field")).alias("field"))
+            .agg(texts.alias("texts"))
+            .select("file_id", "record_no", "field",
+                    F.when(F.size("texts") == 1, F.get("texts", F.lit(0))).otherwise(F.to_json("texts")).alias("value")))
