@@ -51,6 +51,7 @@ def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
         edges = np.flatnonzero(np.diff(block, prepend=-1)).tolist() + [batch.num_rows]
         for start, end in zip(edges, edges[1:]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()  # or each worker keeps the most that any batch took
 
 
 class Words:
