@@ -29,7 +29,7 @@ BROADCAST_HOSTS = 1_000_000
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|title)\b(?:.*?</\1\s*>|.*\Z)|<[!?][^>]*>"
     r"|<(/?)([a-z][^\s/>]*)([^>\"']*+(?:\"[^\"]*\"[^>\"']*+|'[^']*'[^>\"']*+)*+|[^>]*)>", re.I | re.S)
-ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
@@ -45,23 +45,29 @@ BOILERPLATE_WORDS = frozenset(
     "footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
     "recommended related respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget "
     "complementary contentinfo alert".split())
+# Elements that hold the article, whatever they are called.
+MAIN_TAGS = frozenset("html body main article".split())
 # Parts of this kind may hold the article's own headings.
 HEADERS = frozenset(["header", "masthead"])
 
 
 def _boilerplate(name: str, attributes: str) -> tuple[bool, bool, str]:
     """Whether an element is not running text, whether it is a header, and its class and id words."""
-    words, hidden = [], False
+    names, hidden = [], False
     if attributes:
         for key, *values in ATTRIBUTE.findall(attributes):
             key, value = key.lower(), "".join(values).lower()
             if key in ("class", "id", "role"):
-                words += re.split(r"[^a-z]+", value)
-            else:
-                hidden |= key == "hidden" or value == "true" or "display:none" in value.replace(" ", "")
-    hits = BOILERPLATE_WORDS.intersection(words)
+                names += value.split()
+            elif key == "hidden" or key == "aria-hidden" and value.strip() == "true":
+                hidden = True
+            elif key == "style":
+                hidden |= "display:none" in "".join(value.split())
+    hidden &= name not in ("html", "body")  # scripts show these once the page is loaded
+    hits = BOILERPLATE_WORDS.intersection(names) if name not in MAIN_TAGS else ()
     header = name == "header" or bool(hits) and hits <= HEADERS
-    return hidden or name in BOILERPLATE_TAGS or bool(hits), header and not hidden, ".".join(sorted(filter(None, words)))
+    words = filter(None, re.split(r"[^a-z]+", " ".join(names)))
+    return hidden or name in BOILERPLATE_TAGS or bool(hits), header and not hidden, ".".join(sorted(words))
 
 
 def read_page(page: str) -> tuple[list[tuple[int, int]], list[tuple[tuple[int, ...], str]]]:

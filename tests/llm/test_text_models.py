@@ -102,6 +102,12 @@ def test_article_text(spark):
     assert html_extract.extract_text(df.limit(0)).count() == 0
 
 
+def test_only_whole_names_mark_boilerplate():
+    page = ("<body class='has-sidebar menu' style='display: none'><article id=social-history class=comments><p title='the hidden valley'>One"
+            "<p data-role=menu class='share-price'>Two<div class='x share'>No</div><p aria-hidden=false>Three<p aria-hidden='true'>No")
+    assert [text for _, text in html_extract.read_page(page)[1]] == ["One", "Two", "Three"]
+
+
 def test_scores_use_corpus_and_context(spark):
     rng = random.Random(9)
     rows = [(i, sentences(rng, LANGUAGES[sorted(LANGUAGES)[i % 3]], 60)) for i in range(400)]
