@@ -1,11 +1,11 @@
-"""Extract the main text of web pages with a template deduced from the pages of the same host.
-
-Markup tokens are elements with their place in the page. Tokens whose
-occurrence vectors agree (they occur equally often in every page of the host)
-form an equivalence class; a class is valid if each of its tokens always
-follows the same token. Nested valid classes are the host's template. Of the
-slots that the template leaves open, the innermost one that still holds nearly
-all running text is the article.
+"""Extract the main text of web pages, without what the pages of a host repeat.
+
+Markup tokens are elements, named by the tags around them and their own class
+and id. Tokens whose occurrence vectors agree (they occur equally often in every
+page of the host) form an equivalence class. Classes that occur in enough
+different pages are the host's template, on every page where their elements stand
+in the usual order; they nest as their elements do. An element of the template
+whose text never changes is boilerplate. All other running text is the article.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
@@ -23,8 +24,9 @@ from recordmill.llm.common import small_side, stored, text_chunks
 from recordmill.tables import read_table
 
 TEMPLATE_SHARE = 0.5  # of a host's pages that a template token occurs in
-TEXT_SHARE = 0.8  # of a host's running text that the article slot holds
+TEMPLATE_PAGES = 3  # with different texts; fewer do not tell a template from copies of a page
 BROADCAST_HOSTS = 1_000_000
+LARGEST = (1 << 61) - 1  # of the fingerprints of texts
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|title)\b(?:.*?</\1\s*>|.*\Z)|<[!?][^>]*>"
@@ -52,13 +54,14 @@ HEADERS = frozenset(["header", "masthead"])
 
 
 def _boilerplate(name: str, attributes: str) -> tuple[bool, bool, str]:
-    """Whether an element is not running text, whether it is a header, and its class and id words."""
-    names, hidden = [], False
+    """Whether an element is not running text, whether it is a header, and its class and id names."""
+    names, words, hidden = [], [], False
     if attributes:
         for key, *values in ATTRIBUTE.findall(attributes):
             key, value = key.lower(), "".join(values).lower()
             if key in ("class", "id", "role"):
                 names += value.split()
+                words += (re.sub(r"\d+", "", value) if key == "id" else value).split()  # ids often hold a page's number
             elif key == "hidden" or key == "aria-hidden" and value.strip() == "true":
                 hidden = True
             elif key == "style":
@@ -66,23 +69,29 @@ def _boilerplate(name: str, attributes: str) -> tuple[bool, bool, str]:
     hidden &= name not in ("html", "body")  # scripts show these once the page is loaded
     hits = BOILERPLATE_WORDS.intersection(names) if name not in MAIN_TAGS else ()
     header = name == "header" or bool(hits) and hits <= HEADERS
-    words = filter(None, re.split(r"[^a-z]+", " ".join(names)))
     return hidden or name in BOILERPLATE_TAGS or bool(hits), header and not hidden, ".".join(sorted(words))
 
 
-def read_page(page: str) -> tuple[list[tuple[int, int]], list[tuple[tuple[int, ...], str]]]:
-    """A page's structural tokens, each with the token before it, and its text blocks with their enclosing tokens.
+@lru_cache(1 << 16)
+def _token(around: int, name: str, words: str) -> tuple[int, int]:
+    """The fingerprint of an element's tags from the root down, and that of the element itself."""
+    tags = xxhash.xxh64_intdigest(f"{around}>{name}") >> 1
+    return tags, xxhash.xxh64_intdigest(f"{tags}.{words}") >> 1
+
+
+def read_page(page: str) -> tuple[list[int], list[tuple[tuple[int, ...], str]]]:
+    """A page's structural tokens in order, and its text blocks with their enclosing tokens.
 
     Elements that are left open end with the element around them. Menus,
     forms, adverts and other parts that hold no running text have tokens but
     no blocks.
     """
-    tokens: list[tuple[int, int]] = []
+    tokens: list[int] = []
     blocks: list[tuple[tuple[int, ...], str]] = []
-    # Open elements: name, enclosing tokens, kind of text (0 running, 1 none, 2 headings only), inside an article.
-    stack: list[tuple[str, tuple[int, ...], int, bool]] = [("", (), 0, False)]
+    # Open elements: name, enclosing tokens and tags, kind of text (0 running, 1 none, 2 headings only), inside an article.
+    stack: list[tuple[str, tuple[int, ...], int, int, bool]] = [("", (), 0, 0, False)]
     parts: list[str] = []
-    previous, heading, at = 0, False, 0
+    heading, at = False, 0
 
     def end_block() -> None:
         if parts:
@@ -92,7 +101,7 @@ def read_page(page: str) -> tuple[list[tuple[int, int]], list[tuple[tuple[int, .
             parts.clear()
 
     for found in MARKUP.finditer(page):
-        if found.start() > at and (not stack[-1][2] or stack[-1][2] == 2 and heading):
+        if found.start() > at and (not stack[-1][3] or stack[-1][3] == 2 and heading):
             parts.append(page[at:found.start()])
         at = found.end()
         if not found[3]:
@@ -122,16 +131,16 @@ def read_page(page: str) -> tuple[list[tuple[int, int]], list[tuple[tuple[int, .
                     break
                 if stack[i][0] in SCOPES:
                     break
-        _, path, kind, article = stack[-1]
+        _, path, tags, kind, article = stack[-1]
         no_text, header, words = _boilerplate(name, found[4])
         if no_text and kind != 1:
             kind = 2 if header and article else 1
-        if name not in INLINE and name != "p":
-            token = xxhash.xxh64_intdigest(f"{path[-1] if path else 0}>{name}.{words}") >> 1
-            tokens.append((token, previous))
-            previous, path = token, (*path, token)
-        stack.append((name, path, kind, article or name in ("article", "main")))
-    if not stack[-1][2]:
+        if name not in INLINE and (name != "p" or words):
+            tags, token = _token(tags, name, words)
+            tokens.append(token)
+            path = (*path, token)
+        stack.append((name, path, tags, kind, article or name in ("article", "main")))
+    if not stack[-1][3]:
         parts.append(page[at:])
     end_block()
     return tokens, blocks
@@ -142,39 +151,39 @@ def _host(url: Column) -> Column:
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """Per host (columns ``host``, ``html``): ``article``, the token of the element that encloses the main text.
+    """Per host (columns ``host``, ``html``) the ``template``: its classes of tokens in page order, and which repeat their text.
 
-    A host without a common template (for instance with a single layout per
-    page) has no row. Only counts and fingerprints of tokens are shuffled,
-    summed per task first, so a host may have any share of the pages.
+    A host whose pages repeat no text has no row. Only counts and fingerprints of
+    tokens are shuffled, summed per task first, so a host may have any share of
+    the pages. What is gathered per host are tokens that a good part of its
+    pages have, which are no more than a few pages' worth.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[tuple[str, int], list[int]] = {}
         for batch in text_chunks(batches, "html"):
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
                 tokens, blocks = read_page(page or "")
-                own: dict[int, list[int]] = {}
-                for place, (token, previous) in enumerate(tokens):
-                    own.setdefault(token, [0, previous, place, 0])[0] += 1
-                total = 0
+                own: dict[int, list[int]] = {0: [1, 0, 0]}  # the page itself
+                for place, token in enumerate(tokens):
+                    own.setdefault(token, [0, place, 0])[0] += 1
                 for path, text in blocks:
-                    total += len(text)
-                    for token in path:
-                        own[token][3] += len(text)
-                own[0] = [1, 0, -1, total]  # the page itself
+                    mark = xxhash.xxh64_intdigest(text)
+                    for token in {0, *path}:
+                        own[token][2] = (own[token][2] * 1_000_003 + mark) % LARGEST
+                different = 1 << own[0][2] % 63
                 mark = xxhash.xxh64_intdigest(page or "")
-                for token, (times, previous, place, chars) in own.items():
-                    vector = xxhash.xxh64_intdigest(f"{mark}:{times}") >> 1
-                    row = sums.setdefault((host, token), [0, 0, 0, previous, previous, 0, 0])
-                    row[:] = [row[0] + 1, row[1] + times, row[2] ^ vector, min(row[3], previous), max(row[4], previous),
-                              row[5] + place, row[6] + chars]
+                for token, (times, place, text) in own.items():
+                    vector = xxhash.xxh32_intdigest(f"{mark}:{times}")
+                    row = sums.setdefault((host, token), [0, 0, 0, 0, text, text, 0])
+                    row[:] = [row[0] + 1, row[1] + times, row[2] + vector, row[3] | different, min(row[4], text),
+                              max(row[5], text), row[6] + place]
             if len(sums) > 200_000:
                 yield rows(sums)
                 sums = {}
         if sums:
             yield rows(sums)
 
-    names = ["host", "token", "pages", "times", "vector", "first_previous", "last_previous", "places", "chars"]
+    names = ["host", "token", "pages", "times", "vector", "different", "first_text", "last_text", "places"]
 
     def rows(sums: dict) -> pa.RecordBatch:
         columns = list(zip(*[(*key, *values) for key, values in sums.items()]))
@@ -182,31 +191,36 @@ def host_templates(pages: DataFrame) -> DataFrame:
                                            for n, c in zip(names, columns)], names)
 
     counted = pages.mapInArrow(count, "host string, " + ", ".join(f"{n} long" for n in names[1:]))
-    tokens = counted.groupBy("host", "token").agg(
-        F.sum("pages").alias("pages"), F.sum("times").alias("times"), F.bit_xor("vector").alias("vector"),
-        F.min("first_previous").alias("first"), F.max("last_previous").alias("last"), F.sum("places").alias("places"),
-        F.sum("chars").alias("chars"))
-    whole = F.struct("pages", "chars")
-    page = F.max(F.when(F.col("token") == 0, whole))
-    classes = (tokens.groupBy("host", "vector")
-               .agg(F.collect_list(F.struct("token", "pages", "times", "chars", (F.col("places") / F.col("pages")).alias("place"),
-                                            (F.col("first") == F.col("last")).alias("ordered"))).alias("members"), page.alias("page")))
-    # A valid class occurs once a page in enough pages, and each of its tokens keeps its place in the order.
-    hosts = classes.groupBy("host").agg(F.max("page").alias("page"), F.flatten(F.collect_list("members")).alias("members"))
-    template = F.filter("members", lambda m: (m["token"] != 0) & (m["times"] == m["pages"]) & m["ordered"]
-                        & (m["pages"] >= TEMPLATE_SHARE * F.col("page.pages"))
-                        & (m["chars"] >= TEXT_SHARE * F.col("page.chars")))
-    # Classes nest by position: the slot that begins last is the innermost.
-    inner = F.array_max(F.transform(template, lambda m: F.struct(m["place"], m["token"].alias("token"))))
-    return (hosts.where((F.col("page.pages") > 1) & (F.col("page.chars") > 0))
-            .select("host", inner["token"].alias("article")).where(F.col("article").isNotNull()))
-
-
-def article_text(page: str, article: int | None) -> str:
-    """The text blocks inside the host's article element, or all running text if the page has no such element."""
-    _, blocks = read_page(page)
-    inside = [text for path, text in blocks if article in path] if article else []
-    return "\n".join(inside or [text for _, text in blocks])
+    tokens = stored(counted.groupBy("host", "token").agg(
+        F.sum("pages").alias("pages"), F.sum("times").alias("times"), F.sum("vector").alias("vector"),
+        F.bit_count(F.bit_or("different")).alias("different"), F.min("first_text").alias("first_text"),
+        F.max("last_text").alias("last_text"), F.sum("places").alias("places"))
+        .where(F.col("different") >= TEMPLATE_PAGES), "page-tokens")
+    hosts = tokens.where(F.col("token") == 0).select("host", F.col("pages").alias("host_pages"))
+    repeats = (F.col("first_text") == F.col("last_text")) & (F.col("first_text") != 0)
+    classes = (tokens.where(F.col("token") != 0).join(small_side(hosts, BROADCAST_HOSTS), "host")
+               .where(F.col("pages") >= TEMPLATE_SHARE * F.col("host_pages"))
+               .groupBy("host", "pages", "times", "vector")
+               .agg(F.array_sort(F.collect_list(F.struct((F.col("places") / F.col("pages")).alias("place"), "token",
+                                                         repeats.alias("repeats")))).alias("members"))
+               .where(F.exists("members", lambda m: m["repeats"])))
+    return classes.groupBy("host").agg(F.collect_list(F.struct(
+        F.col("members.token").alias("tokens"), F.col("members.repeats").alias("repeats"))).alias("template"))
+
+
+def article_text(page: str, template: list[dict] | None) -> str:
+    """The page's running text without the elements that repeat their text on the host's pages."""
+    tokens, blocks = read_page(page)
+    repeated: set[int] = set()
+    if template:
+        places: dict[int, int] = {}
+        for place, token in enumerate(tokens):
+            places.setdefault(token, place)
+        for group in template:
+            found = [places.get(token, -1) for token in group["tokens"]]
+            if found[0] >= 0 and found == sorted(found):
+                repeated.update(token for token, same in zip(group["tokens"], group["repeats"]) if same)
+    return "\n".join(text for path, text in blocks if repeated.isdisjoint(path))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -224,11 +238,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches, "html"):
-            texts = [article_text(page or "", article)
-                     for page, article in zip(batch.column("html").to_pylist(), batch.column("article").to_pylist())]
+            texts = [article_text(page or "", template)
+                     for page, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
-    joined = hosted.join(small_side(templates, BROADCAST_HOSTS), "host", "left").select("row", "html", "article")
+    joined = hosted.join(small_side(templates, BROADCAST_HOSTS), "host", "left").select("row", "html", "template")
     return joined.mapInArrow(run, schema).select("row.*", "text")
 
 

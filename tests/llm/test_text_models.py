@@ -102,6 +102,27 @@ def test_article_text(spark):
     assert html_extract.extract_text(df.limit(0)).count() == 0
 
 
+def test_only_repeated_text_is_dropped_from_articles(spark):
+    def page(i, parts, name="post"):
+        return f"<body><article id='{name}-{'abcdefghij'[i]}'><h1>Title {i}</h1><p>Lead {i}</p>{''.join(parts)}<p>Coda</p></article>"
+
+    notice, entry = "<div class=x7><p>All rights reserved</p></div>", "<div class=entry><p>{}</p></div>"
+    rows = [(i, "https://a.example/", page(i, [notice, entry.format(f"Text {i} " * 200)])) for i in range(8)]
+    # Copies of one page do not make its text a template, nor do elements that change places.
+    rows += [(10 + i, "https://b.example/", page(0, [notice])) for i in range(6)]
+    moved = ["<div class=x8>One</div>", "<div class=x9>Two</div>"]
+    rows += [(20 + i, "https://c.example/", page(i, moved[::1 if i < 5 else -1])) for i in range(6)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {r["page_id"]: r["text"].split("\n") for r in html_extract.extract_text(df).collect()}
+    for i in range(8):
+        assert texts[i] == [f"Title {i}", f"Lead {i}", ("Text %d " % i * 200).strip(), "Coda"]
+    assert texts[10] == ["Title 0", "Lead 0", "All rights reserved", "Coda"]
+    assert texts[20] == ["Title 0", "Lead 0", "Coda"] and texts[25] == ["Title 5", "Lead 5", "Two", "One", "Coda"]
+    # Names that only one page has are not gathered for the host.
+    templates = html_extract.host_templates(df.select(F.lit("a").alias("host"), "html").where("page_id < 8")).collect()
+    assert sum(len(group["tokens"]) for group in templates[0]["template"]) <= 4
+
+
 def test_only_whole_names_mark_boilerplate():
     page = ("<body class='has-sidebar menu' style='display: none'><article id=social-history class=comments><p title='the hidden valley'>One"
             "<p data-role=menu class='share-price'>Two<div class='x share'>No</div><p aria-hidden=false>Three<p aria-hidden='true'>No")
