@@ -3,8 +3,9 @@
 A candidate string is cut into overlapping windows. The Shannon entropy of each
 window follows from character counts that are updated by one character in and
 one out. Every character class has its own limit, since a random hex string has
-less entropy per character than a random base64 string. Known harmless strings
-are suppressed by an allow-list.
+less entropy per character than a random base64 string. A candidate may join
+several strings, as paths do: credentials of a fixed format and known harmless
+parts are cut out of it, and what is left is judged on its own.
 """
 
 from __future__ import annotations
@@ -31,9 +32,10 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CLASSES = [("hex", "^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0),
            ("mixed", "^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).+$", 3.8),
            ("one case", "^(?=.*[0-9])(?=.*[A-Za-z]).+$", 3.7)]
-ALLOWED = ["(?i)example|placeholder|changeme",
-           "^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$",
-           "(?i)abcdefghij|0123456789"]
+# Harmless parts of candidates: runs of letters and digits with one of these words, and UUIDs.
+ALLOWED_WORDS = "(?i:example|placeholder|changeme|abcdefghij|0123456789)"
+ALLOWED_RUN = f"(?<![A-Za-z0-9])[A-Za-z0-9]*?{ALLOWED_WORDS}[A-Za-z0-9]*+"
+UUID = "(?<![0-9A-Za-z])[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![0-9A-Za-z])"
 SPANS = "array<struct<start:int,order:int,end:int>>"
 
 
@@ -55,6 +57,19 @@ def _located(text: Column, matches: Column, kind: str) -> Column:
     return F.aggregate(matches, start, place, lambda acc: acc["spans"])
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with a space for every character of the spans, which are sorted by start and may overlap."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def blank(acc: Column, s: Column) -> Column:
+        first, end = F.greatest(acc["at"], s["start"]), F.greatest(acc["at"], s["end"])
+        return F.struct(end.alias("at"), F.concat(acc["parts"], F.array(
+            F.substring(text, acc["at"] + 1, first - acc["at"]), F.repeat(F.lit(" "), end - first))).alias("parts"))
+
+    return F.when(F.size(spans) > 0, F.aggregate(spans, start, blank, lambda acc: F.concat(
+        F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text))))).otherwise(text)
+
+
 def random_window(candidate: Column, limit: Column, window: int = WINDOW) -> Column:
     """First and last character of the windows with at least ``limit`` bits per character.
 
@@ -87,12 +102,10 @@ def random_window(candidate: Column, limit: Column, window: int = WINDOW) -> Col
 
 
 def _limit(candidate: Column) -> Column:
-    """The entropy limit of the candidate's character class; null for harmless strings."""
+    """The entropy limit of the candidate's character class; null for plain words and numbers."""
     limit = F.lit(None).cast("double")
     for _, pattern, bits in reversed(CLASSES):
         limit = F.when(candidate.rlike(pattern), F.lit(bits)).otherwise(limit)
-    for pattern in ALLOWED:
-        limit = F.when(candidate.rlike(pattern), F.lit(None).cast("double")).otherwise(limit)
     return limit
 
 
@@ -132,20 +145,30 @@ def find_secrets(df: DataFrame, text: str = "text") -> DataFrame:
         _located(F.col("_text"), F.col("_access"), "access"),
         _located(F.col("_text"), F.col("_hex"), "hex")).alias("_base"))
 
+    # Only texts with a candidate that may be random are cut and searched once more.
+    possible = F.exists("_candidates", lambda c: _limit(c).isNotNull())
+    rest = located.select(*keep, "_base", F.when(possible, _blanked(F.col("_text"), F.array_sort("_base"))).alias("_rest"))
+    rest = rest.select(*keep, "_base", F.regexp_replace("_rest", F.lit(UUID), F.lit(" " * 36)).alias("_rest"))
+    rest = rest.select(*keep, "_base", "_rest", F.when(F.col("_rest").rlike(ALLOWED_WORDS), F.regexp_extract_all(
+        "_rest", F.lit(ALLOWED_RUN), F.lit(0))).otherwise(F.array().cast("array<string>")).alias("_allowed"))
+    rest = rest.select(*keep, "_base", _blanked(F.col("_rest"), _located(
+        F.col("_rest"), F.col("_allowed"), "entropy")).alias("_rest"))
+    rest = rest.select(*keep, "_base", "_rest", F.coalesce(F.regexp_extract_all(
+        "_rest", F.lit(CANDIDATE), F.lit(0)), F.array().cast("array<string>")).alias("_candidates"))
+
     def suspicious(span: Column) -> Column:
-        string = F.substring(F.col("_text"), span["start"] + 1, span["end"] - span["start"])
+        string = F.substring(F.col("_rest"), span["start"] + 1, span["end"] - span["start"])
         return F.transform(F.array(random_window(string, _limit(string))), lambda w: F.when(w.isNotNull(), F.struct(
             (span["start"] + w["first"]).alias("start"), span["order"].alias("order"),
             (span["start"] + w["last"] + 1).alias("end"))))
 
     places = F.when(F.exists("_candidates", lambda c: _limit(c).isNotNull()),
-                    _located(F.col("_text"), F.col("_candidates"), "entropy")).otherwise(F.array().cast(SPANS))
-    more = F.filter(F.flatten(F.transform(places, suspicious)), lambda s: s.isNotNull() & ~F.exists(
-        "_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+                    _located(F.col("_rest"), F.col("_candidates"), "entropy")).otherwise(F.array().cast(SPANS))
+    more = F.filter(F.flatten(F.transform(places, suspicious)), lambda s: s.isNotNull())
     names = F.array(*[F.lit(k) for k in KINDS])
     spans = F.transform(F.array_sort(F.concat("_base", more)), lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), F.get(names, s["order"]).alias("kind")))
-    return located.select("row.*", spans.alias("secrets"))
+    return rest.select("row.*", spans.alias("secrets"))
 
 
 def redact_secrets(df: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
