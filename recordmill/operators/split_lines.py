@@ -17,28 +17,46 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _look_ahead(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add for every kind of construct whether it ends if it is open after the line; lines come last to first."""
+    file_id, ends = None, None
+    for batch in batches:
+        later = []
+        for file, exits in zip(batch["file_id"], batch["exits"]):
+            if file != file_id:
+                file_id, ends = file, [True] + [False] * (len(exits) - 1)
+            later.append(ends)
+            ends = [True] + [ends[int(state)] for state in exits[1:]]
+        yield batch.assign(ends=later)
+
+
 def _follow_states(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Carry the open construct from line to line; lines come sorted within each file."""
     file_id, state, start = None, 0, None
     for batch in batches:
-        starts, ends = [], []
-        for file, line, exits in zip(batch["file_id"], batch["line_no"], batch["exits"]):
+        starts, states = [], []
+        for file, line, exits, ends, alone in zip(*[batch[c] for c in ["file_id", "line_no", "exits", "ends", "alone"]]):
             if file != file_id:
                 file_id, state = file, 0
             if state == 0:
                 start = line
             state = int(exits[state])
+            if not ends[state] and state <= alone:
+                state = 0
             starts.append(start)
-            ends.append(state)
-        yield pd.DataFrame({"file_id": batch["file_id"], "line_no": batch["line_no"], "start": starts, "open": ends})
+            states.append(state)
+        yield pd.DataFrame({"file_id": batch["file_id"], "line_no": batch["line_no"], "start": starts, "open": states})
 
 
-def join_split_lines(lines: DataFrame, open_after: Callable[[Column], Column], openers: Sequence[str]) -> DataFrame:
+def join_split_lines(lines: DataFrame, open_after: Callable[[Column], Column], openers: Sequence[str],
+                     alone: int = 0) -> DataFrame:
     """``file_id, line_no, text`` with the lines of each construct joined by newlines, under its first line's number.
 
     ``open_after(text)`` gives the kind of construct still open after a text, 0
-    for none; ``openers[k - 1]`` is a text that opens kind k.  Of a construct
-    that never ends only the first line is kept, so no row grows to a whole file.
+    for none; ``openers[k - 1]`` is a text that opens kind k.  If one of
+    the first ``alone`` kinds never ends, its opener is a stray character: the line
+    stands alone, and reading starts anew after it. Of other constructs that never
+    end only the first line is kept. So no row grows to a whole file.
 
     Files in which every construct ends on its line pass unchanged.  For the
     others, only the small per-line states are sorted and followed in order.
@@ -47,7 +65,9 @@ def join_split_lines(lines: DataFrame, open_after: Callable[[Column], Column], o
     split_files = lines.where(open_after(F.col("text")) != 0).select("file_id").distinct()
     exits = F.array(*[open_after(F.concat(F.lit(opener), F.col("text"))) for opener in ["", *openers]])
     split = lines.join(split_files, "file_id", "left_semi")
-    states = (split.select("file_id", "line_no", exits.alias("exits"))
+    states = (split.select("file_id", "line_no", exits.alias("exits"), F.lit(alone).alias("alone"))
+              .repartition("file_id").sortWithinPartitions("file_id", F.desc("line_no"))
+              .mapInPandas(_look_ahead, "file_id long, line_no int, exits array<int>, alone int, ends array<boolean>")
               .repartition("file_id").sortWithinPartitions("file_id", "line_no")
               .mapInPandas(_follow_states, "file_id long, line_no int, start int, open int"))
     ended = states.groupBy("file_id", "start").agg((F.max_by("open", "line_no") == 0).alias("ended"))

@@ -19,7 +19,9 @@ from ..operators.split_lines import join_split_lines
 from ..session import materialize
 
 # Comments, and values and names in quotes; a doubled quote stands for one, a backslash for itself.
-QUOTED = "(?s)--[^\\n]*+|/\\*.*?\\*/|'[^']*+(?:''[^']*+)*+'|\"[^\"]*+(?:\"\"[^\"]*+)*+\"|`[^`]*+`"
+# But where a value cannot end, because no separator follows, a quote after a backslash is part of it.
+ESCAPED = "(?<=\\\\)'(?!'|\\s*(?:[,);]|--|/\\*|$))"
+QUOTED = f"(?s)--[^\\n]*+|/\\*.*?\\*/|'[^']*+(?:(?:''|{ESCAPED})[^']*+)*+'|\"[^\"]*+(?:\"\"[^\"]*+)*+\"|`[^`]*+`"
 # The same, punctuation, and bare words.
 TOKEN = QUOTED + "|[(),;]|[^\\s(),;'\"`]+"
 OPENERS = ["'", '"', "`", "/*"]
@@ -37,14 +39,14 @@ def _unquote_name(tok):
 
 def _value_text(tok):
     inner = F.substring(tok, F.lit(2), F.length(tok) - 2)
-    return (F.when(tok.startswith("'"), F.replace(inner, F.lit("''"), F.lit("'")))
+    return (F.when(tok.startswith("'"), F.regexp_replace(inner, "\\\\'(?!')|''", "'"))
             .when(tok.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
             .when(F.upper(tok) == "NULL", F.lit(""))
             .otherwise(tok))
 
 
 def sql_tokens(sql_lines: DataFrame) -> DataFrame:
-    toks = materialize(join_split_lines(sql_lines, _open_after, OPENERS)).select(
+    toks = materialize(join_split_lines(sql_lines, _open_after, OPENERS, alone=3)).select(
         "file_id", "line_no",
         F.posexplode(F.regexp_extract_all(F.col("text"), F.lit(TOKEN), 0)).alias("pos", "tok"))
     toks = toks.where(~F.col("tok").startswith("--") & ~F.col("tok").startswith("/*"))

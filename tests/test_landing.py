@@ -104,3 +104,13 @@ def test_recovery_jobs(spark):
     req = {(r["file_id"], r["record_no"]): (r["is_valid"], r["missing"])
            for r in lj.required_fields(scan, ["name", "email"]).collect()}
     assert req[(1, 4)] == (True, []) and req[(11, 1)] == (False, ["name", "email"])
+
+
+def test_sql_quotes_that_do_not_close(spark):
+    """The dumps are deliberately damaged for the test."""
+    escaped = [rb"INSERT INTO t (a, b) VALUES ('O\'Brien', 'D\'Arcy'),", rb"  ('C:\', 'it''s'),", rb"  ('a\''b', 'Jo\'s');",
+               b"INSERT INTO t (a) VALUES ('two", b"lines');"]
+    stray = [b"INSERT INTO t (a) VALUES ('x');", b"SET note = it's;", b"INSERT INTO t (a) VALUES ('y');", b"INSERT INTO t (a) VALUES ('z');"]
+    got = records(LandingScan(*landing_tables(spark, {1: ("a.sql", escaped), 2: ("b.sql", stray)})).sql_records)
+    assert got == {(1, 1): {"a": "O'Brien", "b": "D'Arcy"}, (1, 2): {"a": "C:\\", "b": "it's"}, (1, 3): {"a": "a\\'b", "b": "Jo's"},
+                   (1, 4): {"a": "two\nlines"}, (2, 1): {"a": "x"}, (2, 2): {"a": "y"}, (2, 3): {"a": "z"}}
