@@ -152,6 +152,16 @@ def test_scores_use_corpus_and_context(spark):
     assert len(alone) == 3 and all(r["n_known"] == 0 and np.isfinite(r["score"]) for r in alone)
 
 
+def test_scores_do_not_depend_on_how_counts_travel(spark, monkeypatch):
+    rng = random.Random(9)
+    df = spark.createDataFrame([(i, sentences(rng, LANGUAGES["aa"], 60)) for i in range(60)], "doc_id long, text string")
+    scores = []
+    for parts in (1 << 22, 50):  # with the second number only a few words are common
+        monkeypatch.setattr(lm_score, "COMMON_WORDS", parts)
+        scores.append([r["score"] for r in lm_score.score_texts(df, df, VOCABULARY).orderBy("doc_id").collect()])
+    assert np.allclose(*scores, rtol=1e-6)
+
+
 def test_attention_gradients():
     """Compared with differences of the loss."""
     subwords = lm_score.Subwords(VOCABULARY, pa.array(["ab", "cd", "ef"]), np.array([3, 2, 1]))
