@@ -255,7 +255,7 @@ def count_sequences(df: DataFrame, ranges: int, least: int) -> DataFrame:
 
     texts = df.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
     shards = texts.mapInArrow(shard, TRANSDUCER)
-    return shards.repartition(ranges, "part").sortWithinPartitions("part", "lang").mapInArrow(merge, TRANSDUCER)
+    return shards.repartitionById(ranges, F.col("part")).sortWithinPartitions("part", "lang").mapInArrow(merge, TRANSDUCER)
 
 
 def phrase_cuts(transducers: DataFrame, ranges: int) -> DataFrame:
