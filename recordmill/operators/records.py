@@ -76,14 +76,26 @@ def field_names(normalized: DataFrame) -> list[str]:
     return sorted(n for n in names if n is not None)
 
 
-def widen(wide: DataFrame, names: list[str], keep: list[str]) -> DataFrame:
+def column_names(names: list[str], reserved: list[str]) -> dict[str, str]:
+    """The column of every source field outside the core: its own name, or with '_2', '_3', ... if that is reserved."""
+    columns, taken = {}, {*names, *reserved, *CORE_COLUMNS}
+    for name in names:
+        if name in CORE_COLUMNS or name == "":
+            continue
+        columns[name] = name if name not in reserved else next(
+            n for n in (f"{name}_{i}" for i in range(2, len(taken) + 3)) if n not in taken)
+        taken.add(columns[name])
+    return columns
+
+
+def widen(wide: DataFrame, names: list[str], keep: list[str], reserved: tuple[str, ...] = ()) -> DataFrame:
     """Project the value map to one string column per name, '' when absent.
 
-    The core contact columns always exist.
+    The core contact columns always exist. Source fields named like a column in
+    ``keep`` or ``reserved`` get a number, see ``column_names``.
     """
-    extras = [n for n in names if n not in CORE_COLUMNS and n not in keep and n != ""]
-    cols = [F.coalesce(F.try_element_at("values", F.lit(n)), F.lit("")).alias(n) for n in CORE_COLUMNS + extras]
-    return wide.select(*keep, *cols)
+    columns = {n: n for n in CORE_COLUMNS} | column_names(names, [*keep, *reserved])
+    return wide.select(*keep, *[F.coalesce(F.try_element_at("values", F.lit(n)), F.lit("")).alias(c) for n, c in columns.items()])
 
 
 def survivors(wide: DataFrame) -> DataFrame:

@@ -142,7 +142,7 @@ def consolidate(scan: LandingScan, as_of: datetime | str) -> DataFrame:
     """One row per canonical_key: the key, the core text columns, the run's
     ``ingest_timestamp`` and one '' -filled string column per other field."""
     best = rec.survivors(scan.wide)
-    wide = rec.widen(best, scan.names, ["canonical_key"])
+    wide = rec.widen(best, scan.names, ["canonical_key"], ("ingest_timestamp",))
     extras = [c for c in wide.columns if c not in ["canonical_key", *CORE_COLUMNS]]
     return wide.select("canonical_key", *CORE_COLUMNS,
                        F.lit(as_of).cast("timestamp").alias("ingest_timestamp"), *extras)

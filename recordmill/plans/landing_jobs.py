@@ -59,7 +59,9 @@ def raw_field_names(scan: LandingScan) -> DataFrame:
 
 
 def column_aliases(scan: LandingScan) -> DataFrame:
-    return rec.alias_map(scan.records)
+    """Every file's fields and their resolved names; those of a CSV file without records come from its header."""
+    headers = scan.csv_headers.select("file_id", F.explode("fields").alias("field"))
+    return rec.alias_map(scan.records.select("file_id", "field").unionByName(headers))
 
 
 def identity_values(scan: LandingScan) -> DataFrame:

@@ -68,9 +68,14 @@ def sql_tokens(sql_lines: DataFrame) -> DataFrame:
     toks = (toks.join(inserts, ["file_id", "stmt"], "left_semi").join(depth0, ["file_id", "stmt"])
             .withColumn("depth", F.col("depth_all") - F.col("depth_at_start")))
     toks = toks.withColumn("group_open", (F.col("tok") == "(") & (F.col("depth") == 0))
+    # The value list ends at the next word: what follows ON CONFLICT, AS or SELECT is no tuple.
+    outside = (F.col("depth") == 0) & (F.col("idx") > 3) & ~F.col("tok").isin("(", ")", ",", ";")
+    ends = toks.where(outside & (F.upper("tok") != "VALUES")).groupBy("file_id", "stmt").agg(F.min("idx").alias("list_end"))
+    toks = toks.join(ends, ["file_id", "stmt"], "left").withColumn(
+        "is_tuple", F.col("group_open") & (F.col("idx") > 3) & (F.col("idx") < F.coalesce("list_end", F.col("idx") + 1)))
     toks = running_sums(toks, ["file_id"], ["line_no", "pos"], {
         "grp": F.when(F.col("group_open"), 1).otherwise(0),
-        "tuple_no": F.when(F.col("group_open") & (F.col("idx") > 3), 1).otherwise(0),
+        "tuple_no": F.when(F.col("is_tuple"), 1).otherwise(0),
         "commas": F.when((F.col("tok") == ",") & (F.col("depth") == 1), 1).otherwise(0),
     }, inclusive=True)
     return toks
@@ -87,7 +92,7 @@ def scan_sql(sql_lines: DataFrame) -> DataFrame:
     toks = materialize(sql_tokens(sql_lines))
     in_group = toks.where((F.col("depth") == 1) & ~F.col("tok").isin(",", "(", ")"))
     group_start = toks.where(F.col("group_open")).select(
-        "file_id", "grp", "stmt", F.col("idx").alias("open_idx"), "tuple_no",
+        "file_id", "grp", "stmt", F.col("idx").alias("open_idx"), "is_tuple", "tuple_no",
         F.col("commas").alias("commas_at_open"))
     vals = in_group.join(group_start.select("file_id", "grp", "commas_at_open"), ["file_id", "grp"]).withColumn(
         "slot", F.col("commas") - F.col("commas_at_open"))
@@ -95,7 +100,7 @@ def scan_sql(sql_lines: DataFrame) -> DataFrame:
                          "left_semi")
                .groupBy("file_id", "stmt", normalize_field_name(_unquote_name(F.col("tok"))).alias("field"))
                .agg(F.max("slot").alias("slot")))
-    tuples = group_start.where(F.col("open_idx") > 3).select("file_id", "stmt", "grp", "tuple_no")
+    tuples = group_start.where("is_tuple").select("file_id", "stmt", "grp", "tuple_no")
     values = (vals.join(tuples.select("file_id", "grp"), ["file_id", "grp"], "left_semi")
               .groupBy("file_id", "grp", "slot").agg(F.min_by("tok", F.struct("line_no", "pos")).alias("tok")))
     cells = tuples.join(columns, ["file_id", "stmt"]).join(values, ["file_id", "grp", "slot"], "left")

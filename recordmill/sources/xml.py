@@ -64,6 +64,10 @@ def xml_fragments(xml_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     frags = inside.groupBy("file_id", "record").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "pos", "tok"))),
                                  lambda s: s["tok"]), "").alias("text"))
+    # Each fragment is parsed behind the entities that its file declares.
+    declared = toks.where((F.col("depth") == 0) & F.col("tok").startswith("<!DOCTYPE") & F.col("tok").contains("<!ENTITY"))
+    declared = declared.groupBy("file_id").agg(F.min("tok").alias("declared"))
+    frags = frags.join(declared, "file_id", "left").withColumn("text", F.concat(F.coalesce("declared", F.lit("")), "text"))
     frags = frags.select("file_id", F.col("record").cast("int").alias("record_no"),
                          parse_xml_fragment(F.col("text")).alias("parsed"))
     top = toks.where(F.col("depth") == 0)

@@ -35,22 +35,35 @@ def run_usage_windows(spark: SparkSession, folder: str, max_files_per_trigger: i
     micro-batch adds its rows to a store below the session's checkpoint folder,
     by day. Progress is kept under a name that depends on ``folder`` only, so a
     later or restarted run reads new files alone; a batch that is written twice
-    after a failure changes nothing, because copies count once.
+    after a failure changes nothing, because copies count once. The stream takes a
+    path once, so a file that was replaced since is read again afterwards, and only
+    the rows of its present version count.
     """
     path = f"{folder.rstrip('/')}/requests.parquet"
     name = f"usage-windows-{hashlib.sha256(path.encode()).hexdigest()[:16]}"
     store = job_folder(spark, "recordmill", "streams", name, "rows")
     columns = ["request_id", "api_key", "endpoint", "ts", "logged_at"]
 
+    version = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("changed")]
+
     def add(batch: DataFrame, _: int) -> None:
-        (batch.select(*columns, F.to_date("ts").alias("day")).dropDuplicates(["request_id"])
+        (batch.select(*columns, "file", "changed", F.to_date("ts").alias("day")).dropDuplicates(["request_id", "file", "changed"])
          .write.mode("append").partitionBy("day").parquet(store))
 
     schema = spark.read.parquet(path).schema
     # As a pattern the path may name a single file; a plain path must be a folder.
     query = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(f"{path[:-1]}[t]")
+             .select(*columns, *version)
              .writeStream.foreachBatch(add).trigger(availableNow=True)
              .option("checkpointLocation", job_folder(spark, "recordmill", "streams", name, "progress")).start())
     query.awaitTermination()
-    stored = spark.read.schema(schema).parquet(store).select(*columns)
-    return window_counts(stored).where(F.col("requests") > 0)
+    present = spark.read.parquet(path)
+    files = present.select(*version).distinct()
+    taken = spark.read.parquet(store).select("file", "changed").distinct()
+    replaced = [r["file"] for r in files.join(taken, ["file", "changed"], "left_anti").join(taken, "file", "left_semi").collect()]
+    if replaced:
+        add(present.select(*columns, *version).where(F.col("file").isin(replaced)), -1)
+    stored = spark.read.parquet(store)
+    outdated = stored.select("file", "changed").distinct().join(files.withColumnRenamed("changed", "now"), "file").where(
+        "changed != now").select("file", "changed")
+    return window_counts(stored.join(outdated, ["file", "changed"], "left_anti").select(*columns)).where(F.col("requests") > 0)

@@ -89,7 +89,7 @@ def test_json_kinds():
 
 
 def test_xml_fragment():
-    ok, tag, leaf, _, fields = xmlrec.parse_fragment('<p id="1"><n>A</n><c><e>x</e></c><t>1</t><t>2</t></p>')
+    ok, tag, leaf, fields = xmlrec.parse_fragment('<p id="1"><n>A</n><c><e>x</e></c><t>1</t><t>2</t></p>')
     assert ok and tag == "p" and not leaf
-    assert {f["field"]: f["value"] for f in fields} == {"n": "A", "e": "x", "t": '["1","2"]'}
+    assert [tuple(f.values()) for f in fields] == [("n", "A"), ("e", "x"), ("t", "1"), ("t", "2")]
     assert xmlrec.parse_fragment("<p><n>A</p>")[0] is False
