@@ -8,6 +8,7 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from datetime import datetime
 
@@ -21,9 +22,11 @@ from .operators import reports as rpt
 from .operators import search
 from .plans import landing_jobs as lj
 from .plans import metering as met
-from .plans.consolidate import LandingScan, consolidate, dedupe, ingestion_report, union_by_name
+from .plans.consolidate import LandingScan, consolidate, dedupe, ingestion_report, publish_consolidated, union_by_name
 from .session import job_folder
 from .sinks import master_store
+from .sinks.publication import Publication
+from .sources import workbooks
 from .tables import Tables
 
 # Time stamped on rows consolidated by these jobs; pass another to re-run a load.
@@ -148,8 +151,33 @@ def dedupe_by_canonical_key(spark, folder):
     return dedupe(landing_scan(spark, folder))
 
 
+def _publication(spark: SparkSession, folder: str, name: str) -> Publication:
+    """Where a job publishes its results for one input folder."""
+    source = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return Publication(spark, job_folder(spark, "recordmill", "published", f"{name}-{source}"))
+
+
+def _published(scan: LandingScan, as_of, publication: Publication) -> DataFrame:
+    """Publish a consolidation and return its dataset; an empty one if no run has found a readable file."""
+    dataset = publish_consolidated(scan, as_of, publication)
+    return consolidate(scan, as_of).limit(0) if dataset is None else dataset
+
+
 def consolidate_landing(spark, folder, as_of=DEFAULT_AS_OF):
-    return consolidate(landing_scan(spark, folder), as_of)
+    """Publish the dataset of all text files with its quarantine and report, and return it."""
+    return _published(landing_scan(spark, folder), as_of, _publication(spark, folder, "landing"))
+
+
+def publish_contact_dataset(spark, folder, as_of=DEFAULT_AS_OF):
+    """The same for the text files and workbooks together."""
+    t = Tables(spark, folder)
+    scan = LandingScan(t.landing_files, t.landing_lines, t.landing_workbooks)
+    return _published(scan, as_of, _publication(spark, folder, "contacts"))
+
+
+def scan_workbooks(spark, folder):
+    """Records of all readable workbooks."""
+    return workbooks.scan_workbooks(workbooks.workbook_rows(Tables(spark, folder).landing_workbooks))
 
 
 def ingestion_report_job(spark, folder, as_of=DEFAULT_AS_OF):
@@ -158,7 +186,7 @@ def ingestion_report_job(spark, folder, as_of=DEFAULT_AS_OF):
 
 
 def cast_for_storage(spark, folder, as_of=DEFAULT_AS_OF):
-    return mst.cast_for_storage(consolidate_landing(spark, folder, as_of), as_of)
+    return mst.cast_for_storage(consolidate(landing_scan(spark, folder), as_of), as_of)
 
 
 def value_class_profile(spark, folder):
@@ -215,13 +243,13 @@ def write_master_key_ordered(spark, folder):
 
 
 def evolve_master_schema(spark, folder, as_of=DEFAULT_AS_OF):
-    return mst.evolved_schema(Tables(spark, folder).master_records, consolidate_landing(spark, folder, as_of))
+    return mst.evolved_schema(Tables(spark, folder).master_records, consolidate(landing_scan(spark, folder), as_of))
 
 
 def load_master_append(spark, folder, as_of=DEFAULT_AS_OF):
     path = _out(spark, "master_loaded")
     master_store.write_key_ordered(Tables(spark, folder).master_records, path)
-    new_rows = mst.cast_for_storage(consolidate_landing(spark, folder, as_of), as_of)
+    new_rows = mst.cast_for_storage(consolidate(landing_scan(spark, folder), as_of), as_of)
     master_store.append_to_master(spark, path, new_rows)
     return master_store.read_master(spark, path)
 
@@ -229,7 +257,7 @@ def load_master_append(spark, folder, as_of=DEFAULT_AS_OF):
 def load_master_skip_existing(spark, folder, as_of=DEFAULT_AS_OF):
     path = _out(spark, "master_loaded_once")
     master_store.write_key_ordered(Tables(spark, folder).master_records, path)
-    new_rows = mst.cast_for_storage(consolidate_landing(spark, folder, as_of), as_of)
+    new_rows = mst.cast_for_storage(consolidate(landing_scan(spark, folder), as_of), as_of)
     master_store.append_new_keys(spark, path, new_rows)
     return master_store.read_master(spark, path)
 

@@ -28,9 +28,12 @@ def alias_map(records: DataFrame) -> DataFrame:
         "file_id", F.col("z.fields").alias("field"), F.col("z.resolved").alias("resolved"))
 
 
-def resolve_records(records: DataFrame) -> DataFrame:
-    """Records with fields renamed by the alias rules (``field`` holds the result)."""
-    mapping = alias_map(records)
+def resolve_records(records: DataFrame, mapping: DataFrame | None = None) -> DataFrame:
+    """Records with fields renamed by the alias rules (``field`` holds the result).
+
+    ``mapping`` is an ``alias_map``; by default that of the fields that the records have.
+    """
+    mapping = alias_map(records) if mapping is None else mapping
     return (records.join(mapping, ["file_id", "field"])
             .drop("field").withColumnRenamed("resolved", "field"))
 
@@ -100,12 +103,14 @@ def widen(wide: DataFrame, names: list[str], keep: list[str], reserved: tuple[st
 
 def survivors(wide: DataFrame) -> DataFrame:
     """One row per canonical_key: the record with the lowest (source_rank,
-    record_no), plus ``dup_count``.
+    record_no), plus ``dup_count``. Records without a source_rank come last, by
+    (file_id, record_no).
 
     A min-by aggregate combines map-side, so a key shared by a third of all
     records (for example every keyless record) is reduced before the shuffle.
     """
-    order = F.struct("source_rank", "record_no", "file_id")
+    unranked = F.col("source_rank").isNull()
+    order = F.struct(unranked, "source_rank", F.when(unranked, F.col("file_id")), "record_no", "file_id")
     return wide.groupBy("canonical_key").agg(
         F.min_by(F.struct("file_id", "record_no", "source_rank", "format", "values"), order).alias("s"),
         F.count(F.lit(1)).alias("dup_count"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +12,12 @@ from ..functions.names import CORE_COLUMNS
 from ..functions.text import cap_length
 from ..operators import records as rec
 from ..session import materialize
+from ..sinks.publication import Publication
 from ..sources import csv as csv_src
 from ..sources import json as json_src
 from ..sources import landing
 from ..sources import sql as sql_src
+from ..sources import workbooks as book_src
 from ..sources import xml as xml_src
 
 SCANNED_FORMATS = ["csv", "json", "xml", "sql"]
@@ -25,11 +27,14 @@ class LandingScan:
     """All readers over one landing folder, built lazily and shared.
 
     Each property is a DataFrame (a plan, nothing is computed until an action).
+    With ``landing_workbooks`` (``file_id, content``) their records count as well,
+    after those of all other files.
     """
 
-    def __init__(self, landing_files: DataFrame, landing_lines: DataFrame):
+    def __init__(self, landing_files: DataFrame, landing_lines: DataFrame, landing_workbooks: DataFrame | None = None):
         self.landing_files = landing_files
         self.landing_lines = landing_lines
+        self.landing_workbooks = landing_workbooks
 
     @staticmethod
     def _keep(df: DataFrame) -> DataFrame:
@@ -101,19 +106,32 @@ class LandingScan:
     def sql_records(self) -> DataFrame:
         return self._keep(sql_src.scan_sql(self.accepted("sql")))
 
+    @cached_property
+    def workbook_rows(self) -> DataFrame:
+        return self._keep(book_src.workbook_rows(self.landing_workbooks))
+
     @cached_property
     def records(self) -> DataFrame:
-        """Union of the five readers: ``file_id, record_no, field, value``."""
+        """Union of all readers: ``file_id, record_no, field, value``."""
         cols = ["file_id", "record_no", "field", "value"]
-        return self._keep(self.csv_records.select(*cols)
+        books = [book_src.scan_workbooks(self.workbook_rows)] if self.landing_workbooks is not None else []
+        return self._keep(reduce(DataFrame.unionByName, books, self.csv_records.select(*cols)
                 .unionByName(self.json_line_records.select(*cols))
                 .unionByName(self.json_document_records.select(*cols))
                 .unionByName(self.xml_records.select(*cols))
-                .unionByName(self.sql_records.select(*cols)))
+                .unionByName(self.sql_records.select(*cols))))
+
+    @cached_property
+    def aliases(self) -> DataFrame:
+        """Resolved field names per file; a workbook has those of all its sheets."""
+        fields = self.records.select("file_id", "field")
+        if self.landing_workbooks is not None:
+            fields = fields.unionByName(book_src.workbook_fields(self.workbook_rows))
+        return rec.alias_map(fields)
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return rec.resolve_records(self.records)
+        return rec.resolve_records(self.records, self.aliases)
 
     @cached_property
     def normalized(self) -> DataFrame:
@@ -121,7 +139,11 @@ class LandingScan:
 
     @cached_property
     def wide(self) -> DataFrame:
-        return self._keep(rec.wide_records(self.normalized, self.files))
+        files = self.files.select("file_id", "format", "source_rank")
+        if self.landing_workbooks is not None:
+            files = files.where("format != 'excel'").unionByName(self.landing_workbooks.select(
+                "file_id", F.lit("excel").alias("format"), F.lit(None).cast("int").alias("source_rank")))
+        return self._keep(rec.wide_records(self.normalized, files))
 
     @cached_property
     def names(self) -> list[str]:
@@ -155,8 +177,17 @@ def ingestion_report(scan: LandingScan, consolidated: DataFrame) -> DataFrame:
     corrupt = scan.json_corrupt.groupBy("file_id").agg(F.count(F.lit(1)).alias("corrupt"))
     files = scan.files.select("file_id", "path", "ext", "format").join(
         scan.triage.select("file_id", "status"), "file_id")
-    f = files.join(read_counts, "file_id", "left").join(corrupt, "file_id", "left")
     handled = F.col("format").isin(*SCANNED_FORMATS)
+    if scan.landing_workbooks is not None:
+        # Workbooks of the landing folder, and others, which have no path there.
+        problems = book_src.workbook_problems(scan.workbook_rows).select("file_id", F.lit("rejected").alias("found"))
+        books = scan.landing_workbooks.select("file_id").join(problems, "file_id", "left").select(
+            "file_id", F.coalesce("found", F.lit("ok")).alias("found"))
+        files = files.join(books, "file_id", "full").select(
+            "file_id", F.coalesce("path", F.concat(F.lit("workbook "), "file_id")).alias("path"), "ext",
+            F.coalesce("format", F.lit("excel")).alias("format"), F.coalesce("found", "status").alias("status"))
+        handled = handled | (F.col("format") == "excel")
+    f = files.join(read_counts, "file_id", "left").join(corrupt, "file_id", "left")
     status = (F.when(F.col("ext") == "xls", F.lit("unsupported"))
               .when(F.col("status") == "rejected", F.lit("rejected"))
               .when((F.col("status") == "ok") & handled, F.lit("read"))
@@ -195,3 +226,31 @@ def capped_values(scan: LandingScan) -> DataFrame:
     return scan.records.select(
         "file_id", "record_no", "field", cap_length(F.col("value")).alias("value"),
         (F.length(F.coalesce("value", F.lit(""))) > 10000).alias("truncated"))
+
+
+def quarantine(scan: LandingScan) -> DataFrame:
+    """What was not read, and why: ``file_id, line_no, reason, text``.
+
+    Corrupt JSON lines have their number and text; rejected and unsupported files,
+    unreadable workbooks included, have neither.
+    """
+    nothing = [F.lit(None).cast("int").alias("line_no"), "reason", F.lit(None).cast("string").alias("text")]
+    lines = scan.json_corrupt.select("file_id", F.col("line_no").cast("int"), F.lit("corrupt json").alias("reason"), "text")
+    files = scan.triage.where(F.col("status").isin("rejected", "unsupported")).select("file_id", *nothing)
+    if scan.landing_workbooks is not None:
+        problems = book_src.workbook_problems(scan.workbook_rows).withColumnRenamed("problem", "reason")
+        files = files.join(problems, "file_id", "left_anti").unionByName(problems.select("file_id", *nothing))
+    return lines.unionByName(files)
+
+
+def publish_consolidated(scan: LandingScan, as_of: datetime | str, publication: Publication) -> DataFrame | None:
+    """Publish ``dataset``, ``quarantine`` and ``report`` of a consolidation together; return the published dataset.
+
+    If no file is readable nothing is published, and the dataset of the run before
+    is returned (None without one). So it stays in place if this run fails.
+    """
+    rows = materialize(consolidate(scan, as_of))
+    report = materialize(ingestion_report(scan, rows))
+    if report.where("status = 'read'").limit(1).count():
+        publication.publish({"dataset": rows, "quarantine": quarantine(scan), "report": report})
+    return publication.latest("dataset")
