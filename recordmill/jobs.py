@@ -22,12 +22,14 @@ from .operators import reports as rpt
 from .operators import search
 from .plans import landing_jobs as lj
 from .plans import metering as met
+from .plans import settlement
 from .plans.consolidate import LandingScan, consolidate, dedupe, ingestion_report, publish_consolidated, union_by_name
 from .session import job_folder
 from .sinks import master_store
 from .sinks.publication import Publication
 from .sources import workbooks
-from .tables import Tables
+from .streaming import metered_requests
+from .tables import Tables, read_table
 
 # Time stamped on rows consolidated by these jobs; pass another to re-run a load.
 DEFAULT_AS_OF = datetime(2026, 10, 1, 0, 0, 0)
@@ -151,10 +153,16 @@ def dedupe_by_canonical_key(spark, folder):
     return dedupe(landing_scan(spark, folder))
 
 
-def _publication(spark: SparkSession, folder: str, name: str) -> Publication:
-    """Where a job publishes its results for one input folder."""
-    source = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
-    return Publication(spark, job_folder(spark, "recordmill", "published", f"{name}-{source}"))
+def _state_name(spark: SparkSession, folder: str, name: str, snapshot: str) -> str:
+    """A name for the state that a job keeps for one input folder; a new version of the table ``snapshot`` starts it anew."""
+    version = read_table(spark, folder, snapshot).select(
+        F.max("_metadata.file_modification_time").cast("string"), F.max("_metadata.file_size")).first()
+    return f"{name}-{hashlib.sha256(f'{folder.rstrip('/')} {tuple(version)}'.encode()).hexdigest()[:16]}"
+
+
+def _publication(spark: SparkSession, folder: str, name: str, snapshot: str) -> Publication:
+    """Where a job publishes its results for one input folder, see ``_state_name``."""
+    return Publication(spark, job_folder(spark, "recordmill", "published", _state_name(spark, folder, name, snapshot)))
 
 
 def _published(scan: LandingScan, as_of, publication: Publication) -> DataFrame:
@@ -165,14 +173,14 @@ def _published(scan: LandingScan, as_of, publication: Publication) -> DataFrame:
 
 def consolidate_landing(spark, folder, as_of=DEFAULT_AS_OF):
     """Publish the dataset of all text files with its quarantine and report, and return it."""
-    return _published(landing_scan(spark, folder), as_of, _publication(spark, folder, "landing"))
+    return _published(landing_scan(spark, folder), as_of, _publication(spark, folder, "landing", "landing_files"))
 
 
 def publish_contact_dataset(spark, folder, as_of=DEFAULT_AS_OF):
     """The same for the text files and workbooks together."""
     t = Tables(spark, folder)
     scan = LandingScan(t.landing_files, t.landing_lines, t.landing_workbooks)
-    return _published(scan, as_of, _publication(spark, folder, "contacts"))
+    return _published(scan, as_of, _publication(spark, folder, "contacts", "landing_files"))
 
 
 def scan_workbooks(spark, folder):
@@ -376,6 +384,21 @@ def metered_request_batch(spark, folder):
     return out.select(*met.OUTCOME_COLUMNS)
 
 
+def settle_requests_restartable(spark, folder):
+    """Settle the requests of every day that is not settled yet, log what was charged, and return all outcomes."""
+    t, publication = Tables(spark, folder), _publication(spark, folder, "settled-days", "credits")
+    settled = settlement.settle_days(t.requests, _accounts(t), publication)
+    settlement.log_settled(t.requests, _accounts(t), t.master_records, t.usage_logs, publication,
+                           _publication(spark, folder, "settled-logs", "credits"))
+    return settled.select("request_id", F.to_date("label").alias("batch_day"), "user_id", "status", "credits_charged", "balance_after")
+
+
+def stream_metered_requests(spark, folder):
+    """Meter the request files that have arrived since the last run, and return all outcomes."""
+    name = _state_name(spark, folder, "metered", "credits")
+    return metered_requests.meter_requests(spark, folder, name).drop("label")
+
+
 def build_usage_log(spark, folder):
     t = Tables(spark, folder)
     out, _ = met.metered_batch(t.requests, _accounts(t), t.master_records)

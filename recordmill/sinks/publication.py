@@ -34,8 +34,8 @@ class Publication:
         first = F.row_number().over(Window.partitionBy("number").orderBy("published_at", "folder"))
         return listed.withColumn("place", first).where("place = 1").orderBy("number").collect()
 
-    def publish(self, tables: dict[str, DataFrame], label: str = "", number: int | None = None) -> None:
-        """Write the tables, then list the run."""
+    def publish(self, tables: dict[str, DataFrame], label: str = "", number: int | None = None) -> str:
+        """Write the tables, then list the run; return its folder."""
         folder = f"{self.root}/tables/{uuid.uuid4().hex}"
         for name, table in tables.items():
             table.write.parquet(f"{folder}/{name}")
@@ -45,6 +45,7 @@ class Publication:
             F.lit(number).cast("long").alias("number"), F.lit(folder).alias("folder"), F.lit(label).alias("label"),
             F.current_timestamp().alias("published_at"))
         entry.write.mode("append").parquet(f"{self.root}/runs")
+        return folder
 
     def latest(self, name: str) -> DataFrame | None:
         """A table of the newest run; None before the first."""
