@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import accounts as acct
-from .operators import birth_dates, history
+from .operators import birth_dates, disclosure, history, people
 from .operators import master as mst
 from .operators import reports as rpt
 from .operators import search
@@ -28,7 +28,7 @@ from .session import job_folder
 from .sinks import master_store
 from .sinks.publication import Publication
 from .sources import workbooks
-from .streaming import metered_requests
+from .streaming import landing_stream, metered_requests
 from .tables import Tables, read_table
 
 # Time stamped on rows consolidated by these jobs; pass another to re-run a load.
@@ -280,6 +280,18 @@ def export_master_warehouse(spark, folder):
     return back.toDF(*[c.lower() for c in back.columns])
 
 
+def merge_person_profiles(spark, folder, as_of=DEFAULT_AS_OF):
+    """One profile per person over the master table and the newly consolidated rows."""
+    new_rows = mst.cast_for_storage(consolidate(landing_scan(spark, folder), as_of), as_of)
+    return people.person_profiles(Tables(spark, folder).master_records, new_rows)
+
+
+def stream_landing_consolidation(spark, folder):
+    """Consolidate the landing files that have arrived since the last run, and return all rows appended so far."""
+    appended = landing_stream.consolidate_arrivals(spark, folder, _state_name(spark, folder, "landing", "master_records"))
+    return appended.select("canonical_key", *mst.CORE_COLUMNS, "ingest_timestamp", "file_id")
+
+
 def link_records_by_shared_contact(spark, folder):
     return mst.link_components(Tables(spark, folder).master_records)
 
@@ -399,6 +411,13 @@ def stream_metered_requests(spark, folder):
     return metered_requests.meter_requests(spark, folder, name).drop("label")
 
 
+def record_disclosure_audit(spark, folder):
+    """Which master records the charged requests showed, to how many users, and when."""
+    t = Tables(spark, folder)
+    out, _ = met.metered_batch(t.requests, _accounts(t), t.master_records)
+    return disclosure.disclosed_records(out, t.master_records)
+
+
 def build_usage_log(spark, folder):
     t = Tables(spark, folder)
     out, _ = met.metered_batch(t.requests, _accounts(t), t.master_records)
@@ -455,10 +474,6 @@ def stream_usage_windows(spark, folder):
 
 
 def approx_search_match_counts(spark, folder):
-    """Match totals for every distinct search filter, as an estimate column.
-
-    The gram-indexed count already touches only candidate rows, so the
-    estimate given is the exact count (zero error)."""
+    """Match totals for every distinct search filter, frequent ones estimated from a sample."""
     t = Tables(spark, folder)
-    return search.match_counts(search.filter_pairs(t.requests), t.master_records).select(
-        "name_like", "email_like", F.col("total_records").cast("double").alias("total_estimate"))
+    return search.estimated_match_counts(search.filter_pairs(t.requests), t.master_records)

@@ -53,10 +53,11 @@ class Publication:
         return self.spark.read.parquet(f"{runs[-1]['folder']}/{name}") if runs else None
 
     def every(self, name: str) -> DataFrame | None:
-        """A table over all runs, with the ``label`` of the run of each row; None before the first."""
+        """A table over all runs, with the columns of any and the ``label`` of each row's run; None before the first."""
         runs = self.runs()
         if not runs:
             return None
         labels = F.create_map(*[F.lit(x) for r in runs for x in (r["folder"].rpartition("/")[2], r["label"])])
         run = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -3)
-        return self.spark.read.parquet(*[f"{r['folder']}/{name}" for r in runs]).withColumn("label", F.element_at(labels, run))
+        tables = self.spark.read.option("mergeSchema", "true").parquet(*[f"{r['folder']}/{name}" for r in runs])
+        return tables.withColumn("label", F.element_at(labels, run))
