@@ -24,7 +24,7 @@ from .plans import landing_jobs as lj
 from .plans import metering as met
 from .plans import settlement
 from .plans.consolidate import LandingScan, consolidate, dedupe, ingestion_report, publish_consolidated, union_by_name
-from .session import job_folder
+from .session import job_folder, materialize
 from .sinks import master_store
 from .sinks.publication import Publication
 from .sources import workbooks
@@ -54,6 +54,25 @@ def _accounts(t: Tables) -> met.AccountTables:
     return met.AccountTables(t.users, t.api_keys, t.credits, t.signups, t.topups)
 
 
+def _state_name(spark: SparkSession, folder: str, name: str, snapshot: str) -> str:
+    """A name for the state that a job keeps for one input folder; a new version of the table ``snapshot`` starts it anew."""
+    version = read_table(spark, folder, snapshot).select(
+        F.max("_metadata.file_modification_time").cast("string"), F.max("_metadata.file_size")).first()
+    return f"{name}-{hashlib.sha256(f'{folder.rstrip('/')} {tuple(version)}'.encode()).hexdigest()[:16]}"
+
+
+def _publication(spark: SparkSession, folder: str, name: str, snapshot: str) -> Publication:
+    """Where a job publishes its results for one input folder, see ``_state_name``."""
+    return Publication(spark, job_folder(spark, "recordmill", "published", _state_name(spark, folder, name, snapshot)))
+
+
+def _result(spark: SparkSession, folder: str, job: str, snapshot: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Publish the tables that a job leaves, together, and return the first of them as published."""
+    publication = _publication(spark, folder, job, snapshot)
+    publication.publish(tables)
+    return publication.latest(next(iter(tables)))
+
+
 # ---- landing folder ---------------------------------------------------------
 
 def discover_landing_files(spark, folder):
@@ -93,7 +112,7 @@ def scan_sql_dumps(spark, folder):
 
 
 def split_corrupt_json_lines(spark, folder):
-    return lj.corrupt_lines(landing_scan(spark, folder))
+    return _result(spark, folder, "corrupt-lines", "landing_files", {"quarantine": lj.corrupt_lines(landing_scan(spark, folder))})
 
 
 def stringify_nested_values(spark, folder):
@@ -153,18 +172,6 @@ def dedupe_by_canonical_key(spark, folder):
     return dedupe(landing_scan(spark, folder))
 
 
-def _state_name(spark: SparkSession, folder: str, name: str, snapshot: str) -> str:
-    """A name for the state that a job keeps for one input folder; a new version of the table ``snapshot`` starts it anew."""
-    version = read_table(spark, folder, snapshot).select(
-        F.max("_metadata.file_modification_time").cast("string"), F.max("_metadata.file_size")).first()
-    return f"{name}-{hashlib.sha256(f'{folder.rstrip('/')} {tuple(version)}'.encode()).hexdigest()[:16]}"
-
-
-def _publication(spark: SparkSession, folder: str, name: str, snapshot: str) -> Publication:
-    """Where a job publishes its results for one input folder, see ``_state_name``."""
-    return Publication(spark, job_folder(spark, "recordmill", "published", _state_name(spark, folder, name, snapshot)))
-
-
 def _published(scan: LandingScan, as_of, publication: Publication) -> DataFrame:
     """Publish a consolidation and return its dataset; an empty one if no run has found a readable file."""
     dataset = publish_consolidated(scan, as_of, publication)
@@ -358,15 +365,18 @@ def recent_usage_report(spark, folder):
 
 
 def register_signups(spark, folder):
+    """Outcome of every signup, published with the users, api_keys and credits that they leave and the rejected ones."""
     t = Tables(spark, folder)
-    return acct.register_signups(t.signups, t.users).select(
-        "request_id", "status", "user_id", "email", "api_key", "credits_balance")
+    outcomes = acct.register_signups(t.signups, t.users).select("request_id", "status", "user_id", "email", "api_key", "credits_balance")
+    users, api_keys, credits, rejected = acct.signup_snapshots(t.signups, t.users, t.api_keys, t.credits)
+    return _result(spark, folder, "signups", "users", {
+        "outcomes": outcomes, "users": users, "api_keys": api_keys, "credits": credits, "rejected": rejected})
 
 
 def apply_topups(spark, folder):
     t = Tables(spark, folder)
-    snap, _ = acct.apply_topups(t.topups, t.users, t.credits)
-    return snap
+    credits, unknown = acct.apply_topups(t.topups, t.users, t.credits)
+    return _result(spark, folder, "topups", "credits", {"credits": credits, "unknown_emails": unknown})
 
 
 def cascade_delete_users(spark, folder):
@@ -386,14 +396,16 @@ def constraint_audit(spark, folder):
 
 def guarded_debit_ledger(spark, folder):
     t = Tables(spark, folder)
-    out, _ = met.guarded_debit_ledger(t.requests, _accounts(t))
-    return out
+    debits, credits = met.guarded_debit_ledger(t.requests, _accounts(t))
+    return _result(spark, folder, "debits", "credits", {"debits": debits, "credits": credits})
 
 
 def metered_request_batch(spark, folder):
     t = Tables(spark, folder)
-    out, _ = met.metered_batch(t.requests, _accounts(t), t.master_records)
-    return out.select(*met.OUTCOME_COLUMNS)
+    out, credits = met.metered_batch(t.requests, _accounts(t), t.master_records)
+    out = materialize(out)
+    return _result(spark, folder, "metered", "credits", {
+        "outcomes": out.select(*met.OUTCOME_COLUMNS), "credits": credits, "usage_logs": met.usage_log_rows(out, t.usage_logs)})
 
 
 def settle_requests_restartable(spark, folder):
@@ -421,7 +433,9 @@ def record_disclosure_audit(spark, folder):
 def build_usage_log(spark, folder):
     t = Tables(spark, folder)
     out, _ = met.metered_batch(t.requests, _accounts(t), t.master_records)
-    return met.usage_log_rows(out, t.usage_logs)
+    path = _out(spark, "usage_logs")
+    master_store.write_usage_logs(met.usage_log_rows(out, t.usage_logs), path)
+    return spark.read.parquet(path).drop("created_date")
 
 
 def request_outcomes_by_day(spark, folder):

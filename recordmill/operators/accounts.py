@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.identity import sha256_hex
 from ..functions.pricing import (LOOKUP_ENDPOINT, SEARCH_ENDPOINT, SIGNUP_CREDITS, clamped_limit, credits_for_limit,
                                  effective_offset, search_is_valid)
-from .ordinal import day_number, ordinals
+from .ordinal import ordinals
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -120,8 +120,7 @@ def register_signups(signups: DataFrame, users: DataFrame) -> DataFrame:
               .when(F.col("_accepted"), F.lit("accepted")).otherwise(F.lit("duplicate")))
     s = s.withColumn("status", status)
     max_id = users.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_id")).withColumn("_one", F.lit(1))
-    acc = ordinals(s.where(F.col("status") == "accepted").select("request_id", "ts"), ["ts", "request_id"],
-                   day_number(F.col("ts")), "_ord")
+    acc = ordinals(s.where(F.col("status") == "accepted").select("request_id", "ts"), ["ts", "request_id"], "_ord")
     acc = acc.withColumn("_one", F.lit(1)).join(max_id, "_one").select(
         "request_id", (F.col("_max_id") + F.col("_ord")).cast("bigint").alias("user_id"))
     out = s.join(acc, "request_id", "left")
@@ -140,8 +139,7 @@ def signup_snapshots(signups: DataFrame, users: DataFrame, api_keys: DataFrame,
     new_users = users.unionByName(acc.select(
         F.col("user_id").alias("id"), "name", "email", F.lit(False).alias("is_admin"), F.col("ts").alias("created_at")))
     max_key = api_keys.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_mk")).withColumn("_one", F.lit(1))
-    keyed = ordinals(acc.select("request_id", "ts", "user_id", "api_key"), ["ts", "request_id"],
-                     day_number(F.col("ts")), "_ord").withColumn("_one", F.lit(1)).join(max_key, "_one")
+    keyed = ordinals(acc.select("request_id", "ts", "user_id", "api_key"), ["ts", "request_id"], "_ord").withColumn("_one", F.lit(1)).join(max_key, "_one")
     new_keys = api_keys.unionByName(keyed.select(
         (F.col("_mk") + F.col("_ord")).cast("bigint").alias("id"), "user_id", "api_key",
         F.col("ts").alias("created_at")))
