@@ -164,7 +164,7 @@ def test_scores_do_not_depend_on_how_counts_travel(spark, monkeypatch):
 
 def test_attention_gradients():
     """Compared with differences of the loss."""
-    subwords = lm_score.Subwords(VOCABULARY, pa.array(["ab", "cd", "ef"]), np.array([3, 2, 1]))
+    subwords = lm_score.Subwords(VOCABULARY)
     model = lm_score.AttentionModel(subwords)
     model.weights = {k: v.astype(np.float64) * 3 for k, v in model.weights.items()}
     tokens, targets, _ = model.windows(np.arange(40) % lm_score.CLASSES, np.array([0, 3, 40]))
@@ -181,3 +181,30 @@ def test_attention_gradients():
         model.weights[name][at] -= 2e-5
         assert abs((up - loss()) / 2e-5 - gradient[at]) < 1e-3 * abs(gradient[at]) + 1e-7, name
         model.weights[name][at] += 1e-5
+
+
+def test_chances_add_up_to_one_at_most(spark):
+    """Over all one-character words of every class, listed or not, and over what may follow a text."""
+    words = spark.createDataFrame([(w, n) for n, w in enumerate(["ab", "a", "b", "ver", "é", "日", "verb", "\U0001f600x"], 1)], "text string, count long")
+    subwords = lm_score.Subwords(VOCABULARY).fit(words)
+    assert subwords.tokens.sum() == 36 and subwords.kinds.sum() == 8
+    every = pa.array([chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000])
+    spelled, label = np.exp(subwords.log_spelling(every)), subwords.label[subwords.first_ids(every)]
+    assert (np.bincount(label, spelled) <= 1).all() and spelled.max() > 1e-4
+    # Longer words are charged for every character that no entry covers.
+    long = subwords.log_spelling(pa.array(["\U000e0100", "\U000e0100\U000e0101", "\U000e0100" * 40]))
+    assert long[1] < long[0] + lm_score.CHARACTER and long[2] < 40 * lm_score.CHARACTER
+    model = lm_score.AttentionModel(subwords)
+    ids = subwords.first_ids(pa.array(["ab", "ver"]))
+    tokens, _, _ = model.windows(ids, np.array([0, 2]))
+    logits = model.forward(tokens)["logits"][0, 2]
+    assert len(logits) == lm_score.CLASSES + 1
+
+
+def test_training_reads_every_text(spark, monkeypatch):
+    """Words that follow each other always are predicted, although each task sees only some of the texts."""
+    monkeypatch.setattr(lm_score, "TASK_STEPS", 60)
+    texts = ["to be or not " * 40, "sun and moon go " * 40]
+    df = spark.createDataFrame([(i, texts[i % 2]) for i in range(400)], "doc_id long, text string").repartition(6)
+    got = lm_score.score_texts(df.limit(2), df, VOCABULARY).first()
+    assert got["score"] > 0.5 * got["base_score"]
