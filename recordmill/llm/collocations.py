@@ -26,9 +26,9 @@ from recordmill.llm.common import mix, stored, text_chunks
 from recordmill.tables import read_table
 
 BREAKS = "[.,;:!?\\x0A-\\x0D]+"
-SHARD_WORDS = 4_000_000  # words of a language that a task counts before it passes them on
-RANGE_BYTES = 24 << 20  # text per prefix range; a range is merged in memory
-MERGED_PATHS = 4_000_000  # paths of waiting transducers that trigger a union
+SHARD_WORDS = 2_000_000  # words of a language that a task counts before it passes them on
+RANGE_BYTES = 16 << 20  # text per prefix range; a range is merged in memory
+MERGED_PATHS = 2_000_000  # paths of waiting transducers that trigger a union
 TRANSDUCER = "part int, lang string, total long, words binary, labels binary, fans binary, weights binary"
 
 
