@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -26,6 +28,7 @@ from recordmill.tables import read_table
 TEMPLATE_SHARE = 0.5  # of a host's pages that a template token occurs in
 TEMPLATE_PAGES = 3  # with different texts; fewer do not tell a template from copies of a page
 BROADCAST_HOSTS = 1_000_000
+BROADCAST_TOKENS = 10_000_000  # of all templates together, about 100 MB
 LARGEST = (1 << 61) - 1  # of the fingerprints of texts
 
 MARKUP = re.compile(
@@ -47,14 +50,27 @@ BOILERPLATE_WORDS = frozenset(
     "footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
     "recommended related respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget "
     "complementary contentinfo alert".split())
+# These also count as parts of a name, as in comment-list or ad-slot, but not in has-comments.
+BOILERPLATE_PARTS = frozenset("ad ads advert advertisement comment comments footer related sponsored".split())
+NAME_PARTS = re.compile("(?!(?:has|no|with)[-_])[a-z]+(?:[-_]+[a-z0-9]+)+")
+# Some sites put the article itself into elements of these kinds.
+WRAPPERS = frozenset("form search toolbar widget".split())
 # Elements that hold the article, whatever they are called.
 MAIN_TAGS = frozenset("html body main article".split())
 # Parts of this kind may hold the article's own headings.
 HEADERS = frozenset(["header", "masthead"])
 
 
-def _boilerplate(name: str, attributes: str) -> tuple[bool, bool, str]:
-    """Whether an element is not running text, whether it is a header, and its class and id names."""
+class Page(NamedTuple):
+    """A page's elements in order (element 0 is the page itself), and its text blocks with their innermost element."""
+
+    tokens: list[int]
+    parents: list[int]
+    blocks: list[tuple[int, str]]
+
+
+def _boilerplate(name: str, attributes: str) -> tuple[bool, bool, bool, str]:
+    """Whether an element is not running text, whether it may wrap the article or is a header, and its class and id names."""
     names, words, hidden = [], [], False
     if attributes:
         for key, *values in ATTRIBUTE.findall(attributes):
@@ -67,9 +83,17 @@ def _boilerplate(name: str, attributes: str) -> tuple[bool, bool, str]:
             elif key == "style":
                 hidden |= "display:none" in "".join(value.split())
     hidden &= name not in ("html", "body")  # scripts show these once the page is loaded
-    hits = BOILERPLATE_WORDS.intersection(names) if name not in MAIN_TAGS else ()
+    hits = set()
+    if names and name not in MAIN_TAGS:
+        hits.update(BOILERPLATE_WORDS.intersection(names))
+        for full in names:
+            if NAME_PARTS.fullmatch(full):
+                hits.update(BOILERPLATE_PARTS.intersection(re.split("[-_]+", full)))
     header = name == "header" or bool(hits) and hits <= HEADERS
-    return hidden or name in BOILERPLATE_TAGS or bool(hits), header and not hidden, ".".join(sorted(words))
+    if name in BOILERPLATE_TAGS:
+        hits.add(name)
+    wrapper = bool(hits) and hits <= WRAPPERS and name not in INLINE
+    return hidden or bool(hits), wrapper and not hidden, header and not hidden, ".".join(sorted(words))
 
 
 @lru_cache(1 << 16)
@@ -79,17 +103,22 @@ def _token(around: int, name: str, words: str) -> tuple[int, int]:
     return tags, xxhash.xxh64_intdigest(f"{tags}.{words}") >> 1
 
 
-def read_page(page: str) -> tuple[list[int], list[tuple[tuple[int, ...], str]]]:
-    """A page's structural tokens in order, and its text blocks with their enclosing tokens.
+def read_page(page: str) -> Page:
+    """A page's elements and text blocks.
 
     Elements that are left open end with the element around them. Menus,
-    forms, adverts and other parts that hold no running text have tokens but
-    no blocks.
+    adverts and other parts that hold no running text have elements but no
+    blocks. So do forms and the like, unless they hold the article: more text
+    than the rest of the page, in several paragraphs or with nothing else beside it.
     """
-    tokens: list[int] = []
-    blocks: list[tuple[tuple[int, ...], str]] = []
-    # Open elements: name, enclosing tokens and tags, kind of text (0 running, 1 none, 2 headings only), inside an article.
-    stack: list[tuple[str, tuple[int, ...], int, int, bool]] = [("", (), 0, 0, False)]
+    tokens, parents = [0], [-1]
+    blocks: list[tuple[int, str]] = []
+    # Open elements: name, element, tags, kind of text (0 running, 1 none, 2 headings only), inside an article, wrapper.
+    stack: list[tuple[str, int, int, int, bool, int]] = [("", 0, 0, 0, False, 0)]
+    still_open: Counter[str] = Counter()
+    # Wrapper 0 is the page. Each has the wrapper around it and its number of paragraphs.
+    around, paragraphs = [0], [0]
+    wrapped: list[int] = []  # the wrapper of each block
     parts: list[str] = []
     heading, at = False, 0
 
@@ -98,8 +127,20 @@ def read_page(page: str) -> tuple[list[int], list[tuple[tuple[int, ...], str]]]:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
                 blocks.append((stack[-1][1], text))
+                wrapped.append(stack[-1][5])
             parts.clear()
 
+    def close(ends: set[str] | frozenset[str], scopes: frozenset[str]) -> None:
+        """End the innermost open element with one of these names, and all inside it, unless a scope is nearer."""
+        if any(still_open[name] for name in ends):
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i][0] in ends:
+                    still_open.subtract(opened[0] for opened in stack[i:])
+                    del stack[i:]
+                    break
+                if stack[i][0] in scopes:
+                    break
+
     for found in MARKUP.finditer(page):
         if found.start() > at and (not stack[-1][3] or stack[-1][3] == 2 and heading):
             parts.append(page[at:found.start()])
@@ -118,32 +159,50 @@ def read_page(page: str) -> tuple[list[int], list[tuple[tuple[int, ...], str]]]:
         if name in HEADINGS:
             heading = not found[2]
         if found[2]:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == name:
-                    del stack[i:]
-                    break
+            close({name}, frozenset())
             continue
         if name not in INLINE:
-            ends = REPEATED.get(name, {"p"})
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] in ends:
-                    del stack[i:]
-                    break
-                if stack[i][0] in SCOPES:
-                    break
-        _, path, tags, kind, article = stack[-1]
-        no_text, header, words = _boilerplate(name, found[4])
-        if no_text and kind != 1:
+            close(REPEATED.get(name, {"p"}), SCOPES)
+        _, element, tags, kind, article, wrapper = stack[-1]
+        no_text, wraps, header, words = _boilerplate(name, found[4])
+        if wraps and not kind:
+            around.append(wrapper)
+            paragraphs.append(0)
+            wrapper = len(around) - 1
+        elif no_text and kind != 1:
             kind = 2 if header and article else 1
+        if name == "p" and not kind:
+            paragraphs[wrapper] += 1
         if name not in INLINE and (name != "p" or words):
             tags, token = _token(tags, name, words)
             tokens.append(token)
-            path = (*path, token)
-        stack.append((name, path, tags, kind, article or name in ("article", "main")))
+            parents.append(element)
+            element = len(tokens) - 1
+        stack.append((name, element, tags, kind, article or name in ("article", "main"), wrapper))
+        still_open[name] += 1
     if not stack[-1][3]:
         parts.append(page[at:])
     end_block()
-    return tokens, blocks
+    if len(around) > 1:
+        kept = _article_wrappers(around, paragraphs, wrapped, [len(text) for _, text in blocks])
+        blocks = [block for block, wrapper in zip(blocks, wrapped) if kept[wrapper]]
+    return Page(tokens, parents, blocks)
+
+
+def _article_wrappers(around: list[int], paragraphs: list[int], wrapped: list[int], sizes: list[int]) -> list[bool]:
+    """Whether each wrapper holds the article, given the wrapper and size of every block."""
+    inside, paragraphs = [0] * len(around), list(paragraphs)
+    for wrapper, size in zip(wrapped, sizes):
+        inside[wrapper] += size
+    for wrapper in range(len(around) - 1, 0, -1):
+        inside[around[wrapper]] += inside[wrapper]
+        paragraphs[around[wrapper]] += paragraphs[wrapper]
+    kept = [True]
+    for wrapper in range(1, len(around)):
+        rest = inside[0] - inside[wrapper]
+        kept.append(kept[around[wrapper]] and inside[wrapper] > rest
+                    and (paragraphs[wrapper] > 1 or paragraphs[wrapper] == 1 and not rest))
+    return kept
 
 
 def _host(url: Column) -> Column:
@@ -162,14 +221,17 @@ def host_templates(pages: DataFrame) -> DataFrame:
         sums: dict[tuple[str, int], list[int]] = {}
         for batch in text_chunks(batches, "html"):
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                tokens, blocks = read_page(page or "")
-                own: dict[int, list[int]] = {0: [1, 0, 0]}  # the page itself
-                for place, token in enumerate(tokens):
-                    own.setdefault(token, [0, place, 0])[0] += 1
-                for path, text in blocks:
-                    mark = xxhash.xxh64_intdigest(text)
-                    for token in {0, *path}:
-                        own[token][2] = (own[token][2] * 1_000_003 + mark) % LARGEST
+                tokens, parents, blocks = read_page(page or "")
+                marks = [0] * len(tokens)  # the sum of the fingerprints of an element's blocks
+                for element, text in blocks:
+                    marks[element] += xxhash.xxh64_intdigest(text)
+                for element in range(len(tokens) - 1, 0, -1):
+                    marks[parents[element]] += marks[element]
+                own: dict[int, list[int]] = {}  # token 0 is the page itself
+                for place, (token, mark) in enumerate(zip(tokens, marks)):
+                    entry = own.setdefault(token, [0, place, 0])
+                    entry[0] += 1
+                    entry[2] = (entry[2] + mark) % LARGEST
                 different = 1 << own[0][2] % 63
                 mark = xxhash.xxh64_intdigest(page or "")
                 for token, (times, place, text) in own.items():
@@ -210,7 +272,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
 def article_text(page: str, template: list[dict] | None) -> str:
     """The page's running text without the elements that repeat their text on the host's pages."""
-    tokens, blocks = read_page(page)
+    tokens, parents, blocks = read_page(page)
     repeated: set[int] = set()
     if template:
         places: dict[int, int] = {}
@@ -220,7 +282,10 @@ def article_text(page: str, template: list[dict] | None) -> str:
             found = [places.get(token, -1) for token in group["tokens"]]
             if found[0] >= 0 and found == sorted(found):
                 repeated.update(token for token, same in zip(group["tokens"], group["repeats"]) if same)
-    return "\n".join(text for path, text in blocks if repeated.isdisjoint(path))
+    dropped = [False] * len(tokens)
+    for element in range(1, len(tokens)):
+        dropped[element] = dropped[parents[element]] or tokens[element] in repeated
+    return "\n".join(text for element, text in blocks if not dropped[element])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -234,6 +299,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     rest = [c for c in pages.columns if c not in ("html", "text")]
     hosted = pages.select(F.struct(*rest).alias("row"), _host(F.col("url")).alias("host"), F.col("html").cast("string"))
     templates = stored(host_templates(hosted.select("host", "html")), "page-templates")
+    sizes = F.aggregate("template", F.lit(0), lambda n, group: n + F.size(group["tokens"]))
+    if (templates.agg(F.sum(sizes)).first()[0] or 0) <= BROADCAST_TOKENS:
+        templates = F.broadcast(templates)
     schema = hosted.select("row").schema.add("text", "string")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,7 +310,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
                      for page, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
-    joined = hosted.join(small_side(templates, BROADCAST_HOSTS), "host", "left").select("row", "html", "template")
+    joined = hosted.join(templates, "host", "left").select("row", "html", "template")
     return joined.mapInArrow(run, schema).select("row.*", "text")
 
 

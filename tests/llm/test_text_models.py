@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 import tiktoken.load
 from pyspark.sql import functions as F
 
@@ -126,7 +127,27 @@ def test_only_repeated_text_is_dropped_from_articles(spark):
 def test_only_whole_names_mark_boilerplate():
     page = ("<body class='has-sidebar menu' style='display: none'><article id=social-history class=comments><p title='the hidden valley'>One"
             "<p data-role=menu class='share-price'>Two<div class='x share'>No</div><p aria-hidden=false>Three<p aria-hidden='true'>No")
-    assert [text for _, text in html_extract.read_page(page)[1]] == ["One", "Two", "Three"]
+    assert [text for _, text in html_extract.read_page(page).blocks] == ["One", "Two", "Three"]
+
+
+@pytest.mark.parametrize("page,text", [
+    ("<body><form action=/><h1>Title</h1><p>One</p><p>Two</p></form>", "Title\nOne\nTwo"),
+    ("<body><form><p>Only this</p></form>", "Only this"),
+    ("<a href=#c>Skip</a><div id=search><article><p>First part</p><p>Second part</p></article><form><p>Find</p></form></div>",
+     "Skip\nFirst part\nSecond part"),
+    ("<article><p>Text of it</p></article><form><p>Subscribe to this</p><select><option>Day</select></form>", "Text of it"),
+    ("<p>Text</p><ol class=comment-list><li><article><p>Nice</p><p>Indeed, very nice</p></article></ol><div class=ad-slot>Buy</div>"
+     "<section class='x related-posts'><p>More</p></section><div class=site-footer>End</div><div class=has-comments>Coda</div>",
+     "Text\nCoda"),
+])
+def test_wrapped_articles_and_parts_of_names(page, text):
+    assert html_extract.article_text(page, None) == text
+
+
+@pytest.mark.parametrize("part", ["<div>x", "<div><b>x</i>", "<center><p>x"])
+def test_time_and_memory_follow_the_number_of_open_elements(part):
+    page = html_extract.read_page(part * 20_000)
+    assert len(page.blocks) == 20_000 and len(page.parents) == len(page.tokens) <= 20_001
 
 
 def test_scores_use_corpus_and_context(spark):
