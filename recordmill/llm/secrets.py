@@ -6,6 +6,9 @@ one out. Every character class has its own limit, since a random hex string has
 less entropy per character than a random base64 string. A candidate may join
 several strings, as paths do: credentials of a fixed format and known harmless
 parts are cut out of it, and what is left is judged on its own.
+
+Texts are searched in pieces that no match can run across, so that the time
+grows with the length of a text, however many matches it has.
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ CLASSES = [("hex", "^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0),
 ALLOWED_WORDS = "(?i:example|placeholder|changeme|abcdefghij|0123456789)"
 ALLOWED_RUN = f"(?<![A-Za-z0-9])[A-Za-z0-9]*?{ALLOWED_WORDS}[A-Za-z0-9]*+"
 UUID = "(?<![0-9A-Za-z])[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![0-9A-Za-z])"
+# At least 2,000 characters, up to one that no match contains or to a space between two strings.
+PIECE = r"""(?s).{2000}.*?(?:[^A-Za-z0-9+/_.=\-"':\x20]|(?<=[^:=\x20])\x20(?=[^:=\x20])|\z)|.+"""
 SPANS = "array<struct<start:int,order:int,end:int>>"
 
 
@@ -76,14 +81,12 @@ def random_window(candidate: Column, limit: Column, window: int = WINDOW) -> Col
     Null if there are none, or if ``limit`` is null.
     """
     term = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 2)])
-    state = F.struct(F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"), F.lit(0.0).alias("sum"),
-                     limit.alias("limit"), F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
-
-    def code(i: Column) -> Column:
-        return F.call_function("instr", F.lit(ALPHABET), F.substring(candidate, i + 1, F.lit(1)))
+    codes = F.transform(F.split(candidate, ""), lambda c: F.call_function("instr", F.lit(ALPHABET), c))
+    state = F.struct(codes.alias("codes"), F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"),
+                     F.lit(0.0).alias("sum"), limit.alias("limit"), F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
 
     def slide(s: Column, i: Column) -> Column:
-        came, left = code(i), F.when(i >= window, code(i - window)).otherwise(F.lit(-1))
+        came, left = F.get(s["codes"], i), F.when(i >= window, F.get(s["codes"], i - window)).otherwise(F.lit(-1))
         n_in, n_out = F.get(s["counts"], came), F.get(s["counts"], left)
         # The sum of n * log2(n) changes only for the character that comes and the one that leaves.
         total = F.when(came == left, s["sum"]).otherwise(
@@ -91,7 +94,7 @@ def random_window(candidate: Column, limit: Column, window: int = WINDOW) -> Col
             + F.when(left >= 0, F.get(term, n_out - 1) - F.get(term, n_out)).otherwise(0.0))
         counts = F.transform(s["counts"], lambda n, k: n + (k == came).cast("int") - (k == left).cast("int"))
         high = (i >= window - 1) & (math.log2(window) - total / window >= s["limit"])
-        return F.struct(counts.alias("counts"), total.alias("sum"), s["limit"].alias("limit"),
+        return F.struct(s["codes"].alias("codes"), counts.alias("counts"), total.alias("sum"), s["limit"].alias("limit"),
                         F.when(high & s["first"].isNull(), i - (window - 1)).otherwise(s["first"]).alias("first"),
                         F.when(high, i).otherwise(s["last"]).alias("last"))
 
@@ -109,6 +112,59 @@ def _limit(candidate: Column) -> Column:
     return limit
 
 
+def _matches(text: Column, pattern: str, possible: Column | None = None) -> Column:
+    """All matches, if ``possible``; it is a test that costs less than the search."""
+    found, none = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.array().cast("array<string>")
+    return F.coalesce(found, none) if possible is None else F.when(possible, found).otherwise(none)
+
+
+def _searched(text: Column) -> Column:
+    """The pieces of a text, each with its ``text`` and its ``spans``, by start and then kind, counted from its own start."""
+    def fixed_formats(piece: Column) -> Column:
+        lowered, named = F.lower(piece), F.lit(False)
+        for name in ASSIGN_NAMES:
+            named = named | F.contains(lowered, F.lit(name))
+        return F.struct(piece.alias("text"), _matches(piece, CANDIDATE).alias("candidates"),
+                        _matches(piece, ASSIGN, named).alias("assign"),
+                        _matches(piece, ACCESS, F.contains(piece, F.lit("AKIA"))).alias("access"))
+
+    def base(p: Column) -> Column:
+        # A match with a short value is no secret, but the text it covers is not searched again.
+        assigned = F.filter(_located(p["text"], p["assign"], "assign"), lambda s, i: F.length(
+            F.regexp_extract(F.get(p["assign"], i), ASSIGN, 2)) >= MIN_ASSIGNED_CHARS)
+        hexes = _matches(p["text"], HEX, F.exists(p["candidates"], lambda c: c.rlike(HEX)))
+        spans = F.concat(assigned, _located(p["text"], p["access"], "access"), _located(p["text"], hexes, "hex"))
+        # Only pieces with a candidate that may be random are cut and searched once more.
+        return F.struct(p["text"].alias("text"), F.array_sort(spans).alias("spans"),
+                        F.exists(p["candidates"], lambda c: _limit(c).isNotNull()).alias("random"))
+
+    def without_base(p: Column) -> Column:
+        rest = F.when(p["random"], F.regexp_replace(_blanked(p["text"], p["spans"]), F.lit(UUID), F.lit(" " * 36)))
+        return F.struct(p["text"].alias("text"), p["spans"].alias("spans"), rest.alias("rest"))
+
+    def without_allowed(p: Column) -> Column:
+        allowed = _located(p["rest"], _matches(p["rest"], ALLOWED_RUN), "entropy")
+        rest = F.when(p["rest"].rlike(ALLOWED_WORDS), _blanked(p["rest"], allowed)).otherwise(p["rest"])
+        return F.struct(p["text"].alias("text"), p["spans"].alias("spans"), rest.alias("rest"))
+
+    def with_random(p: Column) -> Column:
+        def suspicious(span: Column) -> Column:
+            string = F.substring(p["rest"], span["start"] + 1, span["end"] - span["start"])
+            return F.transform(F.array(random_window(string, _limit(string))), lambda w: F.when(w.isNotNull(), F.struct(
+                (span["start"] + w["first"]).alias("start"), span["order"].alias("order"),
+                (span["start"] + w["last"] + 1).alias("end"))))
+
+        places = _located(p["rest"], _matches(p["rest"], CANDIDATE), "entropy")
+        more = F.filter(F.flatten(F.transform(places, suspicious)), lambda s: s.isNotNull())
+        return F.struct(p["text"].alias("text"), F.when(p["rest"].isNotNull(), F.array_sort(F.concat(p["spans"], more)))
+                        .otherwise(p["spans"]).alias("spans"))
+
+    pieces = _matches(text, PIECE)
+    for step in (fixed_formats, base, without_base, without_allowed, with_random):
+        pieces = F.transform(pieces, step)
+    return pieces
+
+
 def find_secrets(df: DataFrame, text: str = "text") -> DataFrame:
     """Add ``secrets``, the array of spans (start, end, kind) found in each text, by start and then kind.
 
@@ -119,75 +175,33 @@ def find_secrets(df: DataFrame, text: str = "text") -> DataFrame:
     Needs no column besides ``text``; all rows and columns stay.
     """
     # Other columns travel in one struct, so that their names cannot clash with those used here.
-    keep = ["row"]
-    df = df.select(F.struct(*[c for c in df.columns if c != "secrets"]).alias("row"),
-                   F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    lowered = F.lower("_text")
-    named = F.lit(False)
-    for name in ASSIGN_NAMES:
-        named = named | F.contains(lowered, F.lit(name))
-
-    def matches(pattern: str, possible: Column) -> Column:
-        return F.when(possible, F.regexp_extract_all("_text", F.lit(pattern), F.lit(0))).otherwise(
-            F.array().cast("array<string>"))
-
-    scanned = df.select(*keep, "_text", named.alias("_named"), matches(CANDIDATE, F.lit(True)).alias("_candidates"))
-    found = scanned.select(
-        *keep, "_text", "_candidates", matches(ASSIGN, F.col("_named")).alias("_assign"),
-        matches(ACCESS, F.contains(F.col("_text"), F.lit("AKIA"))).alias("_access"),
-        matches(HEX, F.exists("_candidates", lambda c: c.rlike(HEX))).alias("_hex"))
-    assigned = _located(F.col("_text"), F.transform("_assign", lambda m: m), "assign")
-    # A match with a short value is no secret, but the text it covers is not searched again.
-    values = F.transform("_assign", lambda m: F.length(F.regexp_extract(m, ASSIGN, 2)))
-    long_enough = F.filter(assigned, lambda s, i: F.get(values, i) >= MIN_ASSIGNED_CHARS)
-    located = found.select(*keep, "_text", "_candidates", F.concat(
-        F.when(F.size("_assign") > 0, long_enough).otherwise(F.array().cast(SPANS)),
-        _located(F.col("_text"), F.col("_access"), "access"),
-        _located(F.col("_text"), F.col("_hex"), "hex")).alias("_base"))
-
-    # Only texts with a candidate that may be random are cut and searched once more.
-    possible = F.exists("_candidates", lambda c: _limit(c).isNotNull())
-    rest = located.select(*keep, "_base", F.when(possible, _blanked(F.col("_text"), F.array_sort("_base"))).alias("_rest"))
-    rest = rest.select(*keep, "_base", F.regexp_replace("_rest", F.lit(UUID), F.lit(" " * 36)).alias("_rest"))
-    rest = rest.select(*keep, "_base", "_rest", F.when(F.col("_rest").rlike(ALLOWED_WORDS), F.regexp_extract_all(
-        "_rest", F.lit(ALLOWED_RUN), F.lit(0))).otherwise(F.array().cast("array<string>")).alias("_allowed"))
-    rest = rest.select(*keep, "_base", _blanked(F.col("_rest"), _located(
-        F.col("_rest"), F.col("_allowed"), "entropy")).alias("_rest"))
-    rest = rest.select(*keep, "_base", "_rest", F.coalesce(F.regexp_extract_all(
-        "_rest", F.lit(CANDIDATE), F.lit(0)), F.array().cast("array<string>")).alias("_candidates"))
-
-    def suspicious(span: Column) -> Column:
-        string = F.substring(F.col("_rest"), span["start"] + 1, span["end"] - span["start"])
-        return F.transform(F.array(random_window(string, _limit(string))), lambda w: F.when(w.isNotNull(), F.struct(
-            (span["start"] + w["first"]).alias("start"), span["order"].alias("order"),
-            (span["start"] + w["last"] + 1).alias("end"))))
-
-    places = F.when(F.exists("_candidates", lambda c: _limit(c).isNotNull()),
-                    _located(F.col("_rest"), F.col("_candidates"), "entropy")).otherwise(F.array().cast(SPANS))
-    more = F.filter(F.flatten(F.transform(places, suspicious)), lambda s: s.isNotNull())
+    pieces = df.select(F.struct(*[c for c in df.columns if c != "secrets"]).alias("row"), _searched(F.col(text)).alias("_pieces"))
+    starts = F.aggregate("_pieces", F.array(F.lit(0)), lambda at, p: F.array_append(
+        at, F.element_at(at, -1) + F.length(p["text"])))
     names = F.array(*[F.lit(k) for k in KINDS])
-    spans = F.transform(F.array_sort(F.concat("_base", more)), lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), F.get(names, s["order"]).alias("kind")))
-    return rest.select("row.*", spans.alias("secrets"))
+    spans = F.flatten(F.zip_with("_pieces", starts, lambda p, at: F.transform(
+        F.coalesce(p["spans"], F.array().cast(SPANS)), lambda s: F.struct(
+            (at + s["start"]).alias("start"), (at + s["end"]).alias("end"), F.get(names, s["order"]).alias("kind")))))
+    return pieces.select("row.*", spans.alias("secrets"))
 
 
 def redact_secrets(df: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
     """Replace every secret in the texts by ``mark``; all rows and columns stay, and null texts stay null."""
-    source = F.col(text)
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def cut(acc: Column, s: Column) -> Column:
-        inside = s["start"] < acc["at"]  # overlaps the secret before it
-        before = F.substring(source, acc["at"] + 1, s["start"] - acc["at"])
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"),
-                        F.when(inside, acc["parts"]).otherwise(
-                            F.concat(acc["parts"], F.array(before, F.lit(mark)))).alias("parts"))
-
-    clean = F.aggregate("secrets", start, cut, lambda acc: F.concat(
-        F.array_join(acc["parts"], ""), F.substring(source, acc["at"] + 1, F.length(source))))
-    found = find_secrets(df, text)
-    return found.select(*[F.when(F.size("secrets") > 0, clean).otherwise(source).alias(c) if c == text else F.col(c)
-                          for c in df.columns])
+    def clean(p: Column) -> Column:
+        def cut(acc: Column, s: Column) -> Column:
+            inside = s["start"] < acc["at"]  # overlaps the secret before it
+            before = F.substring(p["text"], acc["at"] + 1, s["start"] - acc["at"])
+            return F.struct(F.greatest(acc["at"], s["end"]).alias("at"),
+                            F.when(inside, acc["parts"]).otherwise(
+                                F.concat(acc["parts"], F.array(before, F.lit(mark)))).alias("parts"))
+
+        return F.when(F.size(p["spans"]) > 0, F.aggregate(p["spans"], start, cut, lambda acc: F.concat(
+            F.array_join(acc["parts"], ""), F.substring(p["text"], acc["at"] + 1, F.length(p["text"]))))).otherwise(p["text"])
+
+    cleaned = F.when(F.col(text).isNotNull(), F.array_join(F.transform(_searched(F.col(text)), clean), ""))
+    return df.select(*[cleaned.alias(c) if c == text else F.col(c) for c in df.columns])
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
