@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import accounts as acct
-from .operators import birth_dates, disclosure, history, people
+from .operators import alike_names, birth_dates, disclosure, erasure, history, people
 from .operators import master as mst
 from .operators import reports as rpt
 from .operators import search
@@ -37,6 +37,8 @@ DEFAULT_AS_OF = datetime(2026, 10, 1, 0, 0, 0)
 DELETE_CREATED_BEFORE = "2024-02-01 00:00:00"
 REQUIRED_FIELDS = ["name", "email"]
 EQUALITY_FILTERS = {"city": "norvik", "dob": ""}
+# Whose erasure the erasure job carries out: everyone with an address of this domain.
+ERASED_DOMAIN = "@courier.test"
 PAGE = {"name_like": "ma", "email_like": None, "limit": 100, "offset": 200}
 
 
@@ -261,11 +263,12 @@ def evolve_master_schema(spark, folder, as_of=DEFAULT_AS_OF):
     return mst.evolved_schema(Tables(spark, folder).master_records, consolidate(landing_scan(spark, folder), as_of))
 
 
-def load_master_append(spark, folder, as_of=DEFAULT_AS_OF):
+def load_master_append(spark, folder, as_of=DEFAULT_AS_OF, erased=None):
+    """Append the newly consolidated rows to the master table, without the keys in ``erased`` (see ``erase_people``)."""
     path = _out(spark, "master_loaded")
     master_store.write_key_ordered(Tables(spark, folder).master_records, path)
     new_rows = mst.cast_for_storage(consolidate(landing_scan(spark, folder), as_of), as_of)
-    master_store.append_to_master(spark, path, new_rows)
+    master_store.append_to_master(spark, path, new_rows if erased is None else erasure.without_keys(new_rows, erased))
     return master_store.read_master(spark, path)
 
 
@@ -293,6 +296,42 @@ def merge_person_profiles(spark, folder, as_of=DEFAULT_AS_OF):
     return people.person_profiles(Tables(spark, folder).master_records, new_rows)
 
 
+def _old_and_new(spark, folder, as_of):
+    """The landing readers, the rows they would load, and these with all of the master table."""
+    scan = landing_scan(spark, folder)
+    new_rows = materialize(mst.cast_for_storage(consolidate(scan, as_of), as_of).select("canonical_key", *mst.CORE_COLUMNS))
+    return scan, new_rows, materialize(Tables(spark, folder).master_records.select(*new_rows.columns).unionByName(new_rows))
+
+
+def source_contribution_report(spark, folder, as_of=DEFAULT_AS_OF):
+    """What each landing file was worth: its people who were new, known already, or found nowhere else."""
+    scan, _, rows = _old_and_new(spark, folder, as_of)
+    t = Tables(spark, folder)
+    return people.source_contributions(t.landing_files, scan.wide, t.master_records, people.person_keys(rows))
+
+
+def resolve_misspelt_people(spark, folder, as_of=DEFAULT_AS_OF):
+    """The person behind every key of the old and new rows, in spite of misspelt names and differently written contacts."""
+    return alike_names.misspelt_people(_old_and_new(spark, folder, as_of)[2])
+
+
+def erase_people(spark, folder, as_of=DEFAULT_AS_OF, emails=None):
+    """Erase the people with the addresses in ``emails``, by default all of ``ERASED_DOMAIN``, and report their keys.
+
+    Publishes the report (``erased``) together with ``master_records`` and
+    ``usage_logs`` as they are without these people. Later loads take the report to leave them out.
+    """
+    _, new_rows, rows = _old_and_new(spark, folder, as_of)
+    t = Tables(spark, folder)
+    if emails is None:
+        emails = rows.where(F.col("email").endswith(ERASED_DOMAIN)).select("email")
+    erased = erasure.keys_to_erase(rows, people.person_keys(rows), emails)
+    logs, log_counts = erasure.erase_from_log(t.usage_logs, erased)
+    return _result(spark, folder, "erasure", "master_records", {
+        "erased": erasure.erasure_report(erased, t.master_records, new_rows, log_counts),
+        "master_records": erasure.without_keys(t.master_records, erased), "usage_logs": logs})
+
+
 def stream_landing_consolidation(spark, folder):
     """Consolidate the landing files that have arrived since the last run, and return all rows appended so far."""
     appended = landing_stream.consolidate_arrivals(spark, folder, _state_name(spark, folder, "landing", "master_records"))
