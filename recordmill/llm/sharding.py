@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from recordmill.llm.common import small_side, stored
 from recordmill.tables import read_table
@@ -18,11 +19,19 @@ ROWS_PER_RUN = 50_000
 QUANTILE_ACCURACY = 10_000
 
 
-def text_order(column: str) -> Column:
-    """A number that sorts strings by their first seven bytes and, after those, by their total length."""
-    head = F.rpad(F.hex(F.substring(F.encode(F.coalesce(F.col(column), F.lit("")), "UTF-8"), 1, 7)), 14, "0")
-    length = F.least(F.length(F.coalesce(F.col(column), F.lit(""))), F.lit(127))
-    return F.conv(head, 16, 10).cast("bigint") * 128 + length
+def text_borders(df: DataFrame, value: Column, share: list[float], name: str) -> DataFrame:
+    """One row with the array ``name``: the smallest strings that these shares of the rows do not exceed; null counts as ''.
+
+    Only distinct strings are sorted, in ranges whose totals are then added up.
+    """
+    counts = df.groupBy(F.coalesce(value, F.lit("")).alias("value")).agg(F.count("*").alias("n"))
+    placed = stored(counts.repartitionByRange("value").withColumn("range", F.spark_partition_id()), "text-values")
+    ranges = placed.groupBy("range").agg(F.sum("n").alias("range_n"))  # a row for each partition
+    ranges = ranges.select("range", (F.sum("range_n").over(Window.orderBy("range")) - F.col("range_n")).alias("before"),
+                           F.sum("range_n").over(Window.partitionBy()).alias("total"))
+    summed = placed.join(F.broadcast(ranges), "range").select(
+        "value", "total", (F.col("before") + F.sum("n").over(Window.partitionBy("range").orderBy("value"))).alias("upto"))
+    return summed.agg(F.array(*[F.min(F.when(F.col("upto") >= s * F.col("total"), F.col("value"))) for s in share]).alias(name))
 
 
 def with_curve(cells: DataFrame, coordinates: list[str], bits: int) -> DataFrame:
@@ -59,11 +68,17 @@ def with_curve(cells: DataFrame, coordinates: list[str], bits: int) -> DataFrame
 
 
 def quantise(df: DataFrame, dimensions: dict[str, Column], bits: int) -> DataFrame:
-    """Add one column per dimension with the number of quantile borders below the row's value (0 to 2**bits - 1)."""
+    """Add one column per dimension with the number of quantile borders below the row's value (0 to 2**bits - 1).
+
+    Dimensions are numbers or strings.
+    """
     share = [i / (1 << bits) for i in range(1, 1 << bits)]
-    borders = df.agg(*[F.percentile_approx(v, share, QUANTILE_ACCURACY).alias(f"borders_{name}")
-                       for name, v in dimensions.items()])
-    out = df.crossJoin(F.broadcast(borders))  # one row
+    texts = {f.name for f in df.select(*[v.alias(name) for name, v in dimensions.items()]).schema if f.dataType == StringType()}
+    out = df.crossJoin(F.broadcast(df.agg(F.lit(0).alias("borders"), *[  # one row, as the others
+        F.percentile_approx(v, share, QUANTILE_ACCURACY).alias(f"borders_{name}")
+        for name, v in dimensions.items() if name not in texts])))
+    for name in texts:
+        out = out.crossJoin(F.broadcast(text_borders(df, dimensions[name], share, f"borders_{name}")))
 
     def cell(name: str, value: Column) -> Column:
         below = F.size(F.filter(F.array_distinct(f"borders_{name}"), lambda border: border < value))
@@ -120,9 +135,8 @@ def shard_documents(spark: SparkSession, folder: str, shards: int = 8) -> DataFr
     """Place every document in one of ``shards`` shards by language, source and size."""
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = read_table(spark, folder, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
-        text_order("lang").alias("lang_order"), text_order("source").alias("source_order"))
-    dimensions = {"lang": F.col("lang_order"), "source": F.col("source_order"), "size": F.col("size")}
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"), "lang", "source")
+    dimensions = {name: F.col(name) for name in ("lang", "source", "size")}
     placed = shard_by_curve(rows, dimensions, shards, ["doc_id", "text_crc32"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "curve")
