@@ -67,6 +67,27 @@ def test_disclosed_records_match_page_by_page_search(spark, data_root, monkeypat
     assert got == want and len(want) > 50
 
 
+def test_pages_list_numbers(spark):
+    # Popular pages are joined with all who saw them, so they list no long keys.
+    pages = spark.createDataFrame([(1, "a", "", 1, 2), (2, "", "%", 3, 9)], "page long, name_like string, email_like string, offset_used int, limit_used int")
+    rows = spark.createDataFrame([("a", "x", 1), ("ba", "", 2), ("ca", "y", 2), ("b", "y", 3), ("a", "", 4)], "name string, email string, key long")
+    got = disclosure.page_keys(pages, rows)
+    assert [t for _, t in got.dtypes] == ["bigint"] * 2 and {tuple(r) for r in got.collect()} == {(1, 2), (2, 3), (2, 4)}
+
+
+def test_patterns_are_sent_to_the_rows(spark, capsys):
+    rows = spark.range(100).select(F.concat(F.lit("a"), "id").alias("name"), F.lit("a@b").alias("email"))
+    pairs = spark.createDataFrame([("a", None)], "name_like string, email_like string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        search.match_counts(pairs, rows).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    compared = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and " LIKE " in line]
+    assert compared and all("BroadcastHashJoin" in line for line in compared)
+
+
 def test_estimates_stay_close(spark):
     rows = spark.range(60_000).select(F.concat(F.lit("ma"), F.col("id")).alias("name"), F.concat(F.lit("x"), F.col("id") % 7, F.lit("@y")).alias("email"))
     pairs = spark.createDataFrame([("ma", None), (None, None), ("a1", "x3"), ("zz", None), ("ma5999", None), ("%", "@")], "name_like string, email_like string")
