@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.names import CORE_COLUMNS
 from ..session import materialize
-from .components import connected_components
-from .master import link_components
+from .master import contact_links, named_components, numbered_keys
 
 MIN_PHONE_DIGITS = 7
 
@@ -37,24 +37,24 @@ def phone_digits(phone: Column) -> Column:
 
 
 def alike_name_links(rows: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) between the canonical keys of alike names that agree in dob or phone.
+    """Links (``a``, ``b``) between the nodes of alike names that agree in dob or phone.
 
-    Not every pair has a link of its own, but a chain of links joins it. NULL counts as empty.
+    ``rows`` has ``node`` and the core columns. Not every pair has a link of its own,
+    but a chain of links joins it. NULL counts as empty.
     """
     full = F.when(F.coalesce("name", F.lit("")) != "", F.col("name")).otherwise(
         F.concat_ws(" ", "first_name", "last_name"))
-    named = rows.select("canonical_key", letters(full).alias("name"), F.inline(F.array(
-        F.struct(F.lit("dob").alias("kind"), date_numbers(F.col("dob")).alias("value")),
-        F.struct(F.lit("phone").alias("kind"), phone_digits(F.col("phone")).alias("value")))))
-    named = materialize(named.where("name != '' AND value IS NOT NULL AND canonical_key IS NOT NULL").distinct())
-    # One key stands for all with the same name and contact.
-    contact = ["kind", "value"]
-    people = materialize(named.groupBy(*contact, "name").agg(F.min("canonical_key").alias("key")))
-    same = named.join(people, [*contact, "name"]).where("canonical_key != key").select(
-        F.col("canonical_key").alias("a"), F.col("key").alias("b"))
-    # Most contacts have one name only and need no comparison.
-    several = people.groupBy(*contact).agg(F.count("*").alias("names")).where("names > 1").drop("names")
-    people = materialize(people.join(several, contact))
+    named = materialize(rows.select("node", letters(full).alias("name"), F.inline(F.array(
+        F.struct(F.lit("d").alias("kind"), date_numbers(F.col("dob")).alias("value")),
+        F.struct(F.lit("p").alias("kind"), phone_digits(F.col("phone")).alias("value"))))).where("name != '' AND value IS NOT NULL"))
+    # One node stands for all with the same name and contact.
+    people = materialize(named.groupBy("kind", "value", "name").agg(F.min("node").alias("key"), F.max("node").alias("last")))
+    same = named.join(people.where("key < last"), ["kind", "value", "name"]).where("node != key").select(
+        F.col("node").alias("a"), F.col("key").alias("b"))
+    # Most contacts have one name only and need no comparison. The others are numbered, as each name is listed many times.
+    several = people.groupBy("kind", "value").agg(F.count("*").alias("names")).where("names > 1").drop("names")
+    several = materialize(several.withColumn("contact", F.monotonically_increasing_id()))
+    people = materialize(people.join(several, ["kind", "value"]).select("contact", "name", "key"))
 
     def part(start: Column | int, length: Column | int | None = None) -> Column:
         length = F.length("name") if length is None else length
@@ -66,15 +66,16 @@ def alike_name_links(rows: DataFrame) -> DataFrame:
     shorter = F.concat(part(1, at - 1), part(at + 1))
     neighbours = F.array_join(F.array_sort(F.array(part(at, 1), part(at + 1, 1))), "")
     swapped = F.concat(part(1, at - 1), neighbours, part(at + 2))
-    slips = placed.select(*contact, "key", "at", F.inline(F.array(
-        F.struct(F.lit("replaced").alias("slip"), shorter.alias("rest")),
-        F.struct(F.lit("swapped").alias("slip"), F.when(at < F.length("name"), swapped).alias("rest"))))).where("rest IS NOT NULL")
+    # A place above 0 has its letter left out; one below 0 has the order of its letter and the next left out.
+    slips = placed.select("contact", "key", F.inline(F.array(
+        F.struct(at.alias("at"), shorter.alias("rest")),
+        F.struct((-at).alias("at"), F.when(at < F.length("name"), swapped).alias("rest"))))).where("rest IS NOT NULL")
     # As many names can meet here as the alphabet has letters.
-    meeting = Window.partitionBy(*contact, "slip", "at", "rest")
+    meeting = Window.partitionBy("contact", "at", "rest")
     met = slips.select(F.col("key").alias("a"), F.min("key").over(meeting).alias("b")).where("a != b")
-    dropped = placed.select(*contact, F.col("key").alias("a"), shorter.alias("name")).distinct().join(
-        people.withColumnRenamed("key", "b"), [*contact, "name"]).where("a != b").select("a", "b")
-    return same.unionByName(met).unionByName(dropped).distinct()
+    dropped = placed.select("contact", F.col("key").alias("a"), shorter.alias("name")).join(
+        people.withColumnRenamed("key", "b"), ["contact", "name"]).where("a != b").select("a", "b")
+    return same.unionByName(met).unionByName(dropped)
 
 
 def misspelt_people(rows: DataFrame) -> DataFrame:
@@ -82,8 +83,7 @@ def misspelt_people(rows: DataFrame) -> DataFrame:
 
     ``person_key`` is the smallest key of the person and ``keys`` counts them.
     """
-    exact = materialize(link_components(rows))
-    links = exact.select(F.col("canonical_key").alias("a"), F.col("cluster_key").alias("b")).unionByName(alike_name_links(rows))
-    person = materialize(connected_components(links).select(F.col("node").alias("canonical_key"), F.col("component").alias("person_key")))
-    sizes = person.groupBy("person_key").agg(F.count("*").alias("keys"))
-    return person.join(sizes, "person_key").select("canonical_key", "person_key", "keys")
+    keys = numbered_keys(rows)
+    rows = materialize(rows.select("canonical_key", *CORE_COLUMNS).join(keys, "canonical_key").drop("canonical_key"))
+    person = named_components(keys, contact_links(rows).unionByName(alike_name_links(rows)))
+    return person.select("canonical_key", F.col("cluster_key").alias("person_key"), F.col("cluster_size").alias("keys"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.names import CORE_COLUMNS
+from ..session import materialize
 from .components import connected_components
 from .search import latest_by_key
 
@@ -110,24 +111,45 @@ def append_rows(master: DataFrame, new_rows: DataFrame) -> DataFrame:
     return with_core_columns(master).unionByName(renamed, allowMissingColumns=True)
 
 
-def link_components(master: DataFrame) -> DataFrame:
-    """Connected components of keys linked by a shared non-empty email or phone.
+def numbered_keys(rows: DataFrame) -> DataFrame:
+    """``canonical_key, node``: a number for every distinct key.
+
+    Links between keys are followed over many rounds, where a number takes an eighth of the room.
+    """
+    keys = rows.select("canonical_key").where("canonical_key IS NOT NULL").distinct()
+    return materialize(keys.withColumn("node", F.monotonically_increasing_id()))
+
+
+def contact_links(rows: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) between the nodes in ``rows`` (``node, email, phone``) that share a non-empty email or phone.
+
+    Every contact value links its nodes to the smallest of them, so a value
+    shared by any number of nodes adds one link per node and never pairs.
+    """
+    contacts = rows.select("node", F.inline(F.array(
+        F.struct(F.lit("e").alias("kind"), F.col("email").alias("value")),
+        F.struct(F.lit("p").alias("kind"), F.col("phone").alias("value"))))).where(F.col("value") != "")
+    shared = contacts.groupBy("kind", "value").agg(F.min("node").alias("lowest"), F.max("node").alias("highest")).where("lowest < highest")
+    return contacts.join(shared, ["kind", "value"]).where("node > lowest").select(F.col("node").alias("a"), F.col("lowest").alias("b"))
+
+
+def named_components(keys: DataFrame, links: DataFrame) -> DataFrame:
+    """``canonical_key, cluster_key, cluster_size`` of the ``numbered_keys``, joined by any chain of ``links``.
 
-    Every contact value links its keys to the smallest of them, so a value
-    shared by any number of keys adds one link per key and never pairs.
+    ``cluster_key`` is the smallest key of the cluster; a key without links is one of its own.
     """
-    keys = master.select("canonical_key").distinct()
-    contacts = (master.select("canonical_key", F.inline(F.array(
-        F.struct(F.lit("email").alias("kind"), F.col("email").alias("value")),
-        F.struct(F.lit("phone").alias("kind"), F.col("phone").alias("value")))))
-        .where(F.col("value") != "").distinct())
-    lowest = contacts.groupBy("kind", "value").agg(F.min("canonical_key").alias("lowest"))
-    links = contacts.join(lowest, ["kind", "value"]).where("canonical_key > lowest").select("canonical_key", "lowest")
-    found = connected_components(links).withColumnRenamed("node", "canonical_key")
-    labels = keys.join(found, "canonical_key", "left").select(
-        "canonical_key", F.coalesce("component", "canonical_key").alias("cluster_key"))
-    sizes = labels.groupBy("cluster_key").agg(F.count("*").alias("cluster_size"))
-    return labels.join(sizes, "cluster_key").select("canonical_key", "cluster_key", "cluster_size")
+    labels = keys.join(materialize(connected_components(links)), "node", "left")
+    alone = labels.where("component IS NULL").select(
+        "canonical_key", F.col("canonical_key").alias("cluster_key"), F.lit(1).cast("long").alias("cluster_size"))
+    linked = labels.where("component IS NOT NULL").select("canonical_key", "component")
+    clusters = linked.groupBy("component").agg(F.min("canonical_key").alias("cluster_key"), F.count("*").alias("cluster_size"))
+    return alone.unionByName(linked.join(clusters, "component").drop("component"))
+
+
+def link_components(master: DataFrame) -> DataFrame:
+    """Connected components of keys linked by a shared non-empty email or phone."""
+    keys = numbered_keys(master)
+    return named_components(keys, contact_links(master.select("canonical_key", "email", "phone").join(keys, "canonical_key")))
 
 
 # Reference SQL (DuckDB dialect) for the master-table jobs; tests compare with it.

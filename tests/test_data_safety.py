@@ -9,6 +9,7 @@ from recordmill import jobs
 from recordmill.functions import jsonrec
 from recordmill.functions.names import dedupe_names
 from recordmill.operators import ledger, master
+from recordmill.operators.alike_names import misspelt_people
 from recordmill.plans.consolidate import LandingScan, consolidate
 from recordmill.streaming.usage_windows import run_usage_windows, window_counts
 from tests.conftest import landing_tables
@@ -39,6 +40,17 @@ def test_long_chain_is_one_component(spark):
     assert len(got) == 151
 
 
+def test_links_are_followed_by_number(spark, monkeypatch):
+    # Long text keys would be moved again in every round.
+    types, found = [], master.connected_components
+    monkeypatch.setattr(master, "connected_components", lambda links: types.extend(t for _, t in links.dtypes) or found(links))
+    rows = [("k1", "ann", "", "", "e", "", ""), ("k2", "bob", "", "", "e", "", ""), (None, "", "", "", "e", "", "")]
+    rows = spark.createDataFrame(rows, "canonical_key string, name string, first_name string, last_name string, email string, phone string, dob string")
+    assert {tuple(r) for r in master.link_components(rows).collect()} == {("k1", "k1", 2), ("k2", "k1", 2)}
+    assert {tuple(r) for r in misspelt_people(rows).collect()} == {("k1", "k1", 2), ("k2", "k1", 2)}
+    assert types == ["bigint"] * 4
+
+
 def test_stream_does_not_depend_on_file_order(spark, data_root, tmp_path):
     requests = pd.read_parquet(f"{data_root}/sf0.001/requests.parquet").sort_values("ts", ascending=False)
     folder = tmp_path / "requests.parquet"
