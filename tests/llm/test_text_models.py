@@ -229,3 +229,10 @@ def test_training_reads_every_text(spark, monkeypatch):
     df = spark.createDataFrame([(i, texts[i % 2]) for i in range(400)], "doc_id long, text string").repartition(6)
     got = lm_score.score_texts(df.limit(2), df, VOCABULARY).first()
     assert got["score"] > 0.5 * got["base_score"]
+
+
+def test_training_takes_every_window(monkeypatch):
+    model, seen = lm_score.AttentionModel(lm_score.Subwords(VOCABULARY)), []
+    monkeypatch.setattr(model, "gradients", lambda tokens, targets: seen.extend(tokens[:, 0]) or {})
+    windows = np.arange(1000)[:, None]
+    assert model.train(windows, windows, 0.01, steps=1) == 4 and set(seen) == set(range(1000))
