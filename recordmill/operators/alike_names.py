@@ -83,7 +83,7 @@ def misspelt_people(rows: DataFrame) -> DataFrame:
 
     ``person_key`` is the smallest key of the person and ``keys`` counts them.
     """
-    keys = numbered_keys(rows)
-    rows = materialize(rows.select("canonical_key", *CORE_COLUMNS).join(keys, "canonical_key").drop("canonical_key"))
+    keys, node = numbered_keys(rows)
+    rows = materialize(rows.where("canonical_key IS NOT NULL").select(node.alias("node"), *CORE_COLUMNS))
     person = named_components(keys, contact_links(rows).unionByName(alike_name_links(rows)))
     return person.select("canonical_key", F.col("cluster_key").alias("person_key"), F.col("cluster_size").alias("keys"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.names import CORE_COLUMNS
@@ -111,25 +113,42 @@ def append_rows(master: DataFrame, new_rows: DataFrame) -> DataFrame:
     return with_core_columns(master).unionByName(renamed, allowMissingColumns=True)
 
 
-def numbered_keys(rows: DataFrame) -> DataFrame:
-    """``canonical_key, node``: a number for every distinct key.
+def numbered_keys(rows: DataFrame) -> tuple[DataFrame, Column]:
+    """``canonical_key, node`` of every distinct key, and the column that gives a row with any of these keys its node.
 
     Links between keys are followed over many rounds, where a number takes an eighth of the room.
+    The numbers are hashes, so no row has to meet the list of keys to get its own; another
+    hash is taken if two keys have one number.
     """
     keys = rows.select("canonical_key").where("canonical_key IS NOT NULL").distinct()
-    return materialize(keys.withColumn("node", F.monotonically_increasing_id()))
+    for seed in count():
+        node = F.xxhash64(F.lit(seed), "canonical_key")
+        numbered = materialize(keys.withColumn("node", node))
+        if numbered.groupBy("node").count().where("count > 1").isEmpty():
+            return numbered, node
+
+
+def contacts_of(rows: DataFrame, *columns: str) -> DataFrame:
+    """``node, kind, value`` and ``columns`` of every non-empty email (``e``) and phone (``p``) in ``rows``."""
+    return rows.select("node", *columns, F.inline(F.array(
+        F.struct(F.lit("e").alias("kind"), F.col("email").alias("value")),
+        F.struct(F.lit("p").alias("kind"), F.col("phone").alias("value"))))).where(F.col("value") != "")
 
 
-def contact_links(rows: DataFrame) -> DataFrame:
+def contact_values(contacts: DataFrame, *totals: Column) -> DataFrame:
+    """Every distinct contact value with its ``lowest`` and ``highest`` node and ``totals``."""
+    return contacts.groupBy("kind", "value").agg(F.min("node").alias("lowest"), F.max("node").alias("highest"), *totals)
+
+
+def contact_links(rows: DataFrame, values: DataFrame | None = None) -> DataFrame:
     """Links (``a``, ``b``) between the nodes in ``rows`` (``node, email, phone``) that share a non-empty email or phone.
 
     Every contact value links its nodes to the smallest of them, so a value
     shared by any number of nodes adds one link per node and never pairs.
+    ``values`` are the ``contact_values`` of the rows, if they are known.
     """
-    contacts = rows.select("node", F.inline(F.array(
-        F.struct(F.lit("e").alias("kind"), F.col("email").alias("value")),
-        F.struct(F.lit("p").alias("kind"), F.col("phone").alias("value"))))).where(F.col("value") != "")
-    shared = contacts.groupBy("kind", "value").agg(F.min("node").alias("lowest"), F.max("node").alias("highest")).where("lowest < highest")
+    contacts = contacts_of(rows)
+    shared = (contact_values(contacts) if values is None else values).where("lowest < highest").select("kind", "value", "lowest")
     return contacts.join(shared, ["kind", "value"]).where("node > lowest").select(F.col("node").alias("a"), F.col("lowest").alias("b"))
 
 
@@ -148,8 +167,8 @@ def named_components(keys: DataFrame, links: DataFrame) -> DataFrame:
 
 def link_components(master: DataFrame) -> DataFrame:
     """Connected components of keys linked by a shared non-empty email or phone."""
-    keys = numbered_keys(master)
-    return named_components(keys, contact_links(master.select("canonical_key", "email", "phone").join(keys, "canonical_key")))
+    keys, node = numbered_keys(master)
+    return named_components(keys, contact_links(master.where("canonical_key IS NOT NULL").select(node.alias("node"), "email", "phone")))
 
 
 # Reference SQL (DuckDB dialect) for the master-table jobs; tests compare with it.

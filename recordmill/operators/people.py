@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.names import CORE_COLUMNS
 from ..session import materialize
-from .master import link_components
+from .components import connected_components
+from .master import contact_links, contact_values, contacts_of, link_components, numbered_keys
+
+
+# How much newer the rows of a new load count, in microseconds: more than any two timestamps are apart.
+NEWER = 1 << 62
 
 
 def person_profiles(master: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -18,36 +23,46 @@ def person_profiles(master: DataFrame, new_rows: DataFrame) -> DataFrame:
     ``new_rows`` count as newer than all of ``master``. ``emails`` and ``phones`` list
     all distinct values in the same order. NULL counts as empty.
     """
-    columns = ["canonical_key", *[F.coalesce(c, F.lit("")).alias(c) for c in CORE_COLUMNS], "ingest_timestamp"]
-    rows = materialize(master.select(*columns, F.lit(1).alias("load")).unionByName(new_rows.select(*columns, F.lit(0).alias("load"))))
-    age = F.struct("load", (-F.unix_micros("ingest_timestamp")).alias("at"))
-    person = link_components(rows).withColumnRenamed("cluster_key", "person_key")
-    person = materialize(person.select("canonical_key", "person_key", "cluster_size"))
+    age = F.coalesce(-F.unix_micros("ingest_timestamp"), F.lit(-NEWER // 2))
+    columns = ["canonical_key", *[F.coalesce(c, F.lit("")).alias(c) for c in CORE_COLUMNS]]
+    new_rows = materialize(new_rows.select(*columns, (age - NEWER).alias("age")))
+    rows = master.select(*columns, age.alias("age")).unionByName(new_rows).where("canonical_key IS NOT NULL")
+    _, node = numbered_keys(rows)
+    rows = rows.withColumn("node", node)
+    # All rows with one contact value are one person's, so each value needs to find its person only once.
+    values = materialize(contact_values(contacts_of(rows, "age"), F.min("age").alias("age")))
+    person = _persons(contact_links(rows, values))
 
-    def newest(column: str):
-        return F.min(F.when(F.col(column) != "", F.struct(age.alias("age"), F.col(column).alias("value")))).alias(column)
+    def newest(column: str) -> Column:
+        return F.min(F.when(F.col(column) != "", F.struct("age", F.col(column).alias("value")))).alias(column)
 
-    # Reduced by key first, so that neither a key nor a person with very many rows weighs on one task.
-    by_key = rows.groupBy("canonical_key").agg(F.count("*").alias("rows"), *[newest(c) for c in CORE_COLUMNS])
-    profiles = by_key.join(person, "canonical_key").groupBy("person_key").agg(
-        F.max("cluster_size").alias("keys"), F.sum("rows").alias("rows"), *[F.min(c).alias(c) for c in CORE_COLUMNS])
-    contacts = rows.select("canonical_key", age.alias("age"), F.inline(F.array(
-        *[F.struct(F.lit(c).alias("kind"), F.col(c).alias("value")) for c in ("email", "phone")]))).where("value != ''")
-    contacts = contacts.groupBy("canonical_key", "kind", "value").agg(F.min("age").alias("age")).join(person, "canonical_key")
-    contacts = contacts.groupBy("person_key", "kind", "value").agg(F.min("age").alias("age"))
-
-    def listed(kind: str):
+    def listed(kind: str, name: str) -> Column:
         found = F.collect_list(F.when(F.col("kind") == kind, F.struct("age", "value")))
-        return F.transform(F.array_sort(found), lambda v: v["value"]).alias(f"{kind}s")
+        return F.transform(F.array_sort(found), lambda v: v["value"]).alias(name)
 
-    lists = contacts.groupBy("person_key").agg(listed("email"), listed("phone"))
+    # Reduced by key first, so that neither a key nor a person with very many rows weighs on one task.
+    single = [c for c in CORE_COLUMNS if c not in ("email", "phone")]
+    by_key = rows.groupBy("node").agg(F.min("canonical_key").alias("key"), F.count("*").alias("rows"), *[newest(c) for c in single])
+    profiles = _with_person(by_key, person).groupBy("person").agg(
+        F.min("key").alias("person_key"), F.count("*").alias("keys"), F.sum("rows").alias("rows"), *[F.min(c).alias(c) for c in single])
+    lists = _with_person(values.withColumnRenamed("lowest", "node"), person).groupBy("person").agg(listed("e", "emails"), listed("p", "phones"))
     none = F.array().cast("array<string>")
-    return profiles.join(lists, "person_key", "left").select(
-        "person_key", F.col("keys").cast("long"), F.col("rows").cast("long"),
-        *[F.coalesce(F.col(c)["value"], F.lit("")).alias(c) for c in CORE_COLUMNS],
+    chosen = {c: F.col(c)["value"] for c in single} | {"email": F.get("emails", F.lit(0)), "phone": F.get("phones", F.lit(0))}
+    return profiles.join(lists, "person", "left").select(
+        "person_key", "keys", "rows", *[F.coalesce(chosen[c], F.lit("")).alias(c) for c in CORE_COLUMNS],
         F.coalesce("emails", none).alias("emails"), F.coalesce("phones", none).alias("phones"))
 
 
+def _persons(links: DataFrame) -> DataFrame:
+    """``node, component`` of every key that shares a contact with another."""
+    return materialize(connected_components(links))
+
+
+def _with_person(rows: DataFrame, person: DataFrame) -> DataFrame:
+    """``rows`` with a number for the ``person`` of each ``node``; a key without links is a person of its own."""
+    return rows.join(person, "node", "left").withColumn("person", F.coalesce("component", "node")).drop("component")
+
+
 def person_keys(rows: DataFrame) -> DataFrame:
     """``canonical_key, person_key`` of every key in ``rows``, by the rule of ``person_profiles``."""
     return materialize(link_components(rows).select("canonical_key", F.col("cluster_key").alias("person_key")))

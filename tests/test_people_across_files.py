@@ -122,3 +122,25 @@ def test_odd_log_rows(spark, params):
     cleaned, counts = erasure.erase_from_log(logs, spark.createDataFrame([("k1", "k0")], "canonical_key string, person_key string"))
     assert [tuple(r) for r in counts.collect()] == [("k1", 1)]
     assert sorted(map(str, cleaned.collect())) == sorted(map(str, logs.replace(params, params.replace("k1", "")).collect()))
+
+
+def test_profiles_are_joined_by_numbers(spark, capsys):
+    # The people are made up for the test. The null key and the null time come from no load.
+    rows = spark.createDataFrame([
+        ("k1", "Ann", "", "", "a@x.example", "", "", 5), ("k2", "Anna", "", "", "a@x.example", "1", "", None), ("k2", "", "", "", "", "2", "", 7),
+        ("k3", "Bo", None, "", "", "", "", 1), (None, "Cy", "", "", "a@x.example", "", "", 1)], f"{ROW}, at long")
+    rows = rows.selectExpr("* except (at)", "timestamp_seconds(at) AS ingest_timestamp")
+    profiles = jobs.people.person_profiles(rows, rows.where("name = 'Ann'"))
+    profiles.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" in plan and "hashpartitioning(canonical_key" not in plan
+    assert sorted(map(tuple, profiles.collect())) == [
+        ("k1", 2, 4, "Ann", "", "", "a@x.example", "1", "", ["a@x.example"], ["1", "2"]), ("k3", 1, 1, "Bo", "", "", "", "", "", [], [])]
+
+
+def test_csv_records_stay_whole(spark, data_root):
+    """Their values need no grouping, as each line is one record."""
+    scan = jobs.landing_scan(spark, f"{data_root}/sf0.001")
+    csv = scan.files.where("format = 'csv'").select("file_id")
+    assert scan.wide.join(csv, "file_id").count() == scan.csv_records.select("file_id", "record_no").distinct().count() > 0
+    assert scan.other_records.join(csv, "file_id").isEmpty()
