@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.names import CORE_COLUMNS
@@ -68,28 +68,31 @@ def person_keys(rows: DataFrame) -> DataFrame:
     return materialize(link_components(rows).select("canonical_key", F.col("cluster_key").alias("person_key")))
 
 
-def source_contributions(files: DataFrame, records: DataFrame, master: DataFrame, person: DataFrame) -> DataFrame:
+def source_contributions(files: DataFrame, records: DataFrame, master: DataFrame, rows: DataFrame) -> DataFrame:
     """Per file with records: how many people it holds, and how many of them were known, repeated, new or only there.
 
-    ``records`` has ``file_id`` and ``canonical_key``, ``person`` comes from
-    ``person_keys``. Files arrive by (modified_at, path, file_id). A person with a
+    ``records`` has ``file_id`` and ``canonical_key``; ``rows`` are all old and new rows,
+    which tell people apart. Files arrive by (modified_at, path, file_id). A person with a
     row in ``master`` is known; one whom an earlier file holds is repeated.
     """
-    in_master = master.select("canonical_key", F.lit(True).alias("in_master")).distinct()
-    known = person.join(in_master, "canonical_key", "left").groupBy("person_key").agg(
-        F.coalesce(F.max("in_master"), F.lit(False)).alias("known"))
-    person = person.join(known, "person_key")
-    arrived = files.groupBy("file_id").agg(F.min(F.struct("modified_at", "path")).alias("arrival"))
-    held = materialize(records.select("file_id", "canonical_key").distinct().join(person, "canonical_key")
-                       .select("file_id", "person_key", "known").distinct().join(arrived, "file_id"))
-    per_file = held.groupBy("file_id").agg(F.min("arrival.path").alias("path"), F.count("*").alias("people"),
-                                           F.count_if("known").alias("known"))
+    _, node = numbered_keys(rows)
+    person = _persons(contact_links(rows.where("canonical_key IS NOT NULL").select(node.alias("node"), "email", "phone")))
+
+    def people(found: DataFrame, *columns: str) -> DataFrame:
+        found = found.where("canonical_key IS NOT NULL").select(*columns, node.alias("node")).distinct()
+        return _with_person(found, person).select(*columns, "person").distinct()
+
+    # The manifest has one row per file, so one ordered window is cheap.
+    arrived = files.groupBy("file_id").agg(F.min(F.struct("modified_at", "path")).alias("first")).select(
+        "file_id", "first.path", F.row_number().over(Window.orderBy("first", "file_id")).alias("arrival"))
+    known = people(master).withColumn("known", F.lit(True))
+    held = materialize(people(records, "file_id").join(known, "person", "left").select(
+        "file_id", "person", F.coalesce("known", F.lit(False)).alias("known")).join(arrived.drop("path"), "file_id"))
+    per_file = held.groupBy("arrival").agg(F.count("*").alias("people"), F.count_if("known").alias("known"))
     # Only the first file of each person can have brought someone new, so people need not be joined with their files again.
-    first = held.where(~F.col("known")).groupBy("person_key").agg(
-        F.min(F.struct("arrival", "file_id")).alias("first"), F.count("*").alias("files"))
-    brought = first.groupBy(F.col("first.file_id").alias("file_id")).agg(
-        F.count("*").alias("new"), F.count_if(F.col("files") == 1).alias("only_here"))
+    first = held.where(~F.col("known")).groupBy("person").agg(F.min("arrival").alias("arrival"), F.count("*").alias("files"))
+    brought = first.groupBy("arrival").agg(F.count("*").alias("new"), F.count_if(F.col("files") == 1).alias("only_here"))
     new = F.coalesce("new", F.lit(0))
-    return per_file.join(brought, "file_id", "left").select(
+    return arrived.join(per_file, "arrival").join(brought, "arrival", "left").select(
         "file_id", "path", "people", "known", (F.col("people") - F.col("known") - new).alias("repeated"), new.alias("new"),
         F.coalesce("only_here", F.lit(0)).alias("only_here"))

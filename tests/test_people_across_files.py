@@ -144,3 +144,16 @@ def test_csv_records_stay_whole(spark, data_root):
     csv = scan.files.where("format = 'csv'").select("file_id")
     assert scan.wide.join(csv, "file_id").count() == scan.csv_records.select("file_id", "record_no").distinct().count() > 0
     assert scan.other_records.join(csv, "file_id").isEmpty()
+
+
+def stored(monkeypatch):
+    """What the people's operators write between their steps."""
+    found, write = [], jobs.people.materialize
+    monkeypatch.setattr(jobs.people, "materialize", lambda df: found.append(write(df)) or found[-1])
+    return found
+
+
+def test_contributions_tell_people_apart_by_number(spark, data_root, monkeypatch):
+    found = stored(monkeypatch)
+    assert jobs.source_contribution_report(spark, f"{data_root}/sf0.001").count() > 0
+    assert found and "string" not in {t for df in found for _, t in df.dtypes}
