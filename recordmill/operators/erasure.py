@@ -10,13 +10,6 @@ from ..session import materialize
 KEY_ENTRY = r'("key"\s*:\s*)"(?:[^"\\]|\\.)*"'
 
 
-def keys_to_erase(rows: DataFrame, person: DataFrame, emails: DataFrame) -> DataFrame:
-    """``canonical_key, person_key`` for all keys of every person with one of the ``emails``, compared exactly."""
-    asking = rows.join(emails.select("email").distinct(), "email", "left_semi").select("canonical_key").distinct()
-    people = person.join(asking, "canonical_key", "left_semi").select("person_key").distinct()
-    return materialize(person.join(people, "person_key", "left_semi").select("canonical_key", "person_key"))
-
-
 def without_keys(rows: DataFrame, erased: DataFrame) -> DataFrame:
     """The rows of master data or of a new load that belong to nobody in ``erased``."""
     return rows.join(erased.select("canonical_key"), "canonical_key", "left_anti").select(*rows.columns)

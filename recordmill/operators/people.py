@@ -68,6 +68,18 @@ def person_keys(rows: DataFrame) -> DataFrame:
     return materialize(link_components(rows).select("canonical_key", F.col("cluster_key").alias("person_key")))
 
 
+def keys_of_people(rows: DataFrame, emails: DataFrame) -> DataFrame:
+    """``canonical_key, person_key`` for all keys of every person with one of the ``emails``, compared exactly."""
+    keys, node = numbered_keys(rows)
+    rows = rows.where("canonical_key IS NOT NULL").select(node.alias("node"), "email", "phone")
+    person = _persons(contact_links(rows))
+    asking = rows.join(emails.select("email").distinct(), "email", "left_semi").select("node").distinct()
+    asking = _with_person(asking, person).select("person").distinct()
+    found = materialize(_with_person(keys, person).join(asking, "person", "left_semi"))
+    names = found.groupBy("person").agg(F.min("canonical_key").alias("person_key"))
+    return materialize(found.join(names, "person").select("canonical_key", "person_key"))
+
+
 def source_contributions(files: DataFrame, records: DataFrame, master: DataFrame, rows: DataFrame) -> DataFrame:
     """Per file with records: how many people it holds, and how many of them were known, repeated, new or only there.
 

@@ -157,3 +157,9 @@ def test_contributions_tell_people_apart_by_number(spark, data_root, monkeypatch
     found = stored(monkeypatch)
     assert jobs.source_contribution_report(spark, f"{data_root}/sf0.001").count() > 0
     assert found and "string" not in {t for df in found for _, t in df.dtypes}
+
+
+def test_erasure_lists_only_keys_of_those_who_ask(spark, data_root, monkeypatch):
+    found = stored(monkeypatch)
+    assert jobs.erase_people(spark, f"{data_root}/sf0.001", emails=spark.createDataFrame([("nobody@x.example",)], "email string")).count() == 0
+    assert found and sum(df.count() for df in found if "canonical_key" in df.columns) == 0
